@@ -52,6 +52,18 @@ def ensure_partitioned_table(spark: SparkSession, name: str, schema_ddl: str, pa
             raise
 
 
+def _partitions(spark: SparkSession, name: str, partition_col: str) -> set[int]:
+    """Partition values registered in the catalog (metadata only, no data is read)."""
+    rows = spark.sql(f"SHOW PARTITIONS {_q(name)}").collect()
+    out = set()
+    for r in rows:
+        for part in r[0].split("/"):
+            k, _, v = part.partition("=")
+            if k == partition_col and v not in ("", "__HIVE_DEFAULT_PARTITION__"):
+                out.add(int(v))
+    return out
+
+
 def _clear_partitions(spark: SparkSession, name: str, partition_col: str, values: Iterable[int]) -> None:
     """Empty the listed partitions with static overwrites of no rows (no source is read)."""
     table = spark.table(name)
@@ -80,7 +92,7 @@ def replace_partitions(
     spark = df.sparkSession
     values = [int(v) for v in values]
     ensure_partitioned_table(spark, name, schema_ddl, partition_col)
-    _clear_partitions(spark, name, partition_col, values)
+    _clear_partitions(spark, name, partition_col, [v for v in values if v in _partitions(spark, name, partition_col)])
     write_partitions(df.where(F.col(partition_col).isin(values)), name, partition_col, schema_ddl)
 
 
@@ -94,7 +106,8 @@ def write_partitions(df: DataFrame, name: str, partition_col: str, schema_ddl: s
 
 def delete_partitions(spark: SparkSession, name: str, partition_col: str, values: Iterable[int]) -> DataFrame:
     """Remove every row of the listed partitions; repeating it changes nothing."""
-    _clear_partitions(spark, name, partition_col, values)
+    existing = _partitions(spark, name, partition_col)
+    _clear_partitions(spark, name, partition_col, [int(v) for v in values if int(v) in existing])
     return spark.table(name)
 
 
