@@ -33,6 +33,7 @@ from downledger.operators.billing import FACT_COLUMNS, PENALTY_COLUMNS, monthly_
 from downledger.operators.dims import terminal_directory as directory_op
 from downledger.operators.months import split_exact, split_legacy
 from downledger.params import RunParams
+from downledger.session import cut_lineage
 from downledger.sources import sinks
 from downledger.sources.tables import Tables
 
@@ -207,9 +208,9 @@ def _fact_rows(slices: DataFrame) -> DataFrame:
 
 def monthly_fact(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Legacy month slices of every charged segment, stored partitioned by month."""
-    slices = fact_df(Tables(spark, data_dir), params)
+    slices = cut_lineage(fact_df(Tables(spark, data_dir), params).select(*FACT_COLUMNS))
     sinks.write_partitions(_fact_rows(slices), FACT_TABLE, "month_key", FACT_DDL)
-    return spark.table(FACT_TABLE).select(*FACT_COLUMNS)
+    return slices
 
 
 def monthly_downtime_hours(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -219,9 +220,12 @@ def monthly_downtime_hours(spark: SparkSession, data_dir: str, params: RunParams
 
 
 def delete_fact_months(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    """Store the monthly fact, then purge the purge months; returns the stored fact."""
+    """Store this run's monthly fact as the whole table, then purge the purge months.
+
+    Returns the stored table after the purge.
+    """
     slices = fact_df(Tables(spark, data_dir), params)
-    sinks.write_partitions(_fact_rows(slices), FACT_TABLE, "month_key", FACT_DDL)
+    sinks.replace_all_partitions(_fact_rows(slices), FACT_TABLE, "month_key", FACT_DDL)
     table = sinks.delete_partitions(spark, FACT_TABLE, "month_key", [_month_key(m) for m in params.purge_months])
     return table.select(*FACT_COLUMNS)
 

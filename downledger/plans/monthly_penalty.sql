@@ -1,55 +1,5 @@
 -- Penalty of the billed month 1401/4 per terminal code and marketer, legacy rules, stated in SQL.
-WITH {{silent_and_periods}},
-pairs AS (
-    SELECT s.code, s.s, s.e, s.end_status, c.marketer_id, c.cs, c.ce
-    FROM silent s JOIN periods c ON c.terminal_code = s.code
-),
-segs AS (
-    SELECT code, s, e, end_status, marketer_id, 'IN' AS tag, cs, ce, s AS fs, e AS fe
-    FROM pairs WHERE s >= cs AND e <= ce
-    UNION
-    SELECT code, s, e, end_status, marketer_id, 'cur', cs, ce, cs, e
-    FROM pairs WHERE s < cs AND e > cs AND e <= ce
-    UNION
-    SELECT code, s, e, end_status, marketer_id, 'pre', cs, ce, s, ce
-    FROM pairs WHERE s >= cs AND s < ce AND e >= ce
-),
-cal2 AS (
-    SELECT d::DATE AS gdate, y, m, doy - (30 * (m - 1) + least(m - 1, 6)) + 1 AS pd
-    FROM (
-        SELECT d, y, doy, 1 + CASE WHEN doy < 186 THEN doy // 31 ELSE (doy - 6) // 30 END AS m
-        FROM (
-            SELECT d, y, n - (365 * (y - 1) + (8 * y + 21) // 33) AS doy
-            FROM (
-                SELECT d, n, 1 + (33 * n + 3) // 12053 AS y
-                FROM (
-                    SELECT d, (d::DATE - DATE '1970-01-01') + 492268 AS n
-                    FROM generate_series(TIMESTAMP '1990-01-01', TIMESTAMP '2040-01-01', INTERVAL 1 DAY) AS g(d)
-                )
-            )
-        )
-    )
-),
-sp AS (
-    SELECT g.code, g.marketer_id, g.fs, g.fe,
-        a.y AS y1, a.m AS m1, a.pd AS d1, hour(g.fs) AS h1, minute(g.fs) AS mi1,
-        b.y AS y2, b.m AS m2, b.pd AS d2, hour(g.fe) AS h2, minute(g.fe) AS mi2
-    FROM segs g JOIN cal2 a ON a.gdate = g.fs::DATE JOIN cal2 b ON b.gdate = g.fe::DATE
-),
-slices AS (
-    SELECT code, marketer_id, y1 || '/' || m1 AS label, date_diff('second', fs, fe) AS secs
-    FROM sp WHERE m1 = m2
-    UNION ALL
-    SELECT code, marketer_id, y1 || '/' || m1,
-        60 * (((CASE WHEN m1 < 7 THEN 31 ELSE 30 END) - d1) * 1440 + (24 - h1) * 60 - mi1)
-    FROM sp WHERE m1 <> m2
-    UNION ALL
-    SELECT code, marketer_id, y2 || '/' || m2, 60 * ((d2 - 1) * 1440 + h2 * 60 + mi2)
-    FROM sp WHERE m1 <> m2
-    UNION ALL
-    SELECT code, marketer_id, y2 || '/' || mm, (CASE WHEN mm < 7 THEN 31 ELSE 30 END) * 86400
-    FROM sp, generate_series(m1 + 1, m2 - 1) AS t(mm) WHERE m1 <> m2 AND m2 - m1 >= 2
-),
+WITH {{legacy_slices}},
 tot AS (
     SELECT CAST(code AS BIGINT) AS terminal_code, label AS month_label, marketer_id, sum(secs) AS secs
     FROM slices WHERE label = '1401/4' GROUP BY ALL

@@ -1,73 +1,3 @@
 -- Qualifying outages (down at least 3 hours) per terminal, stated directly in SQL.
-WITH params AS (
-    SELECT TIMESTAMP '2021-03-21 00:00:00' AS h, TIMESTAMP '2022-12-22 00:00:00' AS a
-),
-cal AS (
-    SELECT d::DATE AS gdate, y, m, doy - (30 * (m - 1) + least(m - 1, 6)) + 1 AS pd
-    FROM (
-        SELECT d, y, doy, 1 + CASE WHEN doy < 186 THEN doy // 31 ELSE (doy - 6) // 30 END AS m
-        FROM (
-            SELECT d, y, n - (365 * (y - 1) + (8 * y + 21) // 33) AS doy
-            FROM (
-                SELECT d, n, 1 + (33 * n + 3) // 12053 AS y
-                FROM (
-                    SELECT d, (d::DATE - DATE '1970-01-01') + 492268 AS n
-                    FROM generate_series(TIMESTAMP '1990-01-01', TIMESTAMP '2040-01-01', INTERVAL 1 DAY) AS g(d)
-                )
-            )
-        )
-    )
-),
-latest AS (
-    SELECT terminal_id, max(reading_ts) AS ts
-    FROM status_reading, params WHERE reading_ts < h GROUP BY terminal_id
-),
-log AS (
-    SELECT r.terminal_id, p.h AS event_ts, r.final_status, 0 AS seed_rank, r.logged_at
-    FROM status_reading r JOIN latest l ON r.terminal_id = l.terminal_id AND r.reading_ts = l.ts, params p
-    UNION ALL
-    SELECT terminal_id, reading_ts, final_status, 1, logged_at
-    FROM status_reading, params WHERE reading_ts >= h AND reading_ts <= a
-),
-st AS (
-    SELECT *, CASE WHEN final_status > 90 THEN 98 ELSE final_status END AS status FROM log
-),
-lagged AS (
-    SELECT *, lag(status) OVER (
-        PARTITION BY terminal_id ORDER BY event_ts, seed_rank, logged_at, status NULLS FIRST) AS prev_status
-    FROM st
-),
-cp AS (
-    SELECT l.* FROM lagged l, params p
-    WHERE l.event_ts = p.h OR (prev_status IS NOT NULL AND status IS NOT NULL AND prev_status <> status)
-),
-iv AS (
-    SELECT terminal_id, event_ts AS start_ts, status,
-        lead(event_ts) OVER w AS nxt_ts, lead(status) OVER w AS nxt_status
-    FROM cp
-    WINDOW w AS (PARTITION BY terminal_id ORDER BY event_ts, seed_rank, logged_at, status NULLS FIRST)
-),
-closed AS (
-    SELECT terminal_id, start_ts, status,
-        CASE WHEN nxt_ts IS NULL THEN p.a ELSE nxt_ts END AS end_ts,
-        CASE WHEN nxt_ts IS NULL THEN status ELSE nxt_status END AS end_status
-    FROM iv, params p
-),
-down AS (
-    SELECT * FROM closed
-    WHERE status = 98 AND date_diff('second', start_ts, end_ts) >= 3 * 3600
-)
-SELECT d.terminal_id, t.serial, pr.profile_name, d.start_ts,
-    printf('%04d/%02d/%02d %02d:%02d:%02d', cs.y, cs.m, cs.pd,
-           hour(d.start_ts), minute(d.start_ts), second(d.start_ts)) AS start_persian,
-    d.end_ts,
-    printf('%04d/%02d/%02d %02d:%02d:%02d', ce.y, ce.m, ce.pd,
-           hour(d.end_ts), minute(d.end_ts), second(d.end_ts)) AS end_persian,
-    d.end_status::INTEGER AS end_status,
-    (((date_diff('second', d.start_ts, d.end_ts)::HUGEINT * 10000000000000 + 1800) // 3600)::DECIMAL(38, 0)
-        * 0.0000000000001::DECIMAL(38, 13))::DECIMAL(38, 13) AS hours
-FROM down d
-JOIN pos_terminal t ON t.terminal_id = d.terminal_id
-JOIN terminal_profile pr ON pr.profile_id = t.profile_id
-JOIN cal cs ON cs.gdate = d.start_ts::DATE
-JOIN cal ce ON ce.gdate = d.end_ts::DATE
+WITH {{outage_chain}}
+SELECT * FROM outages

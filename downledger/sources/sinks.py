@@ -104,6 +104,14 @@ def write_partitions(df: DataFrame, name: str, partition_col: str, schema_ddl: s
     df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
 
 
+def replace_all_partitions(df: DataFrame, name: str, partition_col: str, schema_ddl: str) -> None:
+    """Replace the whole partitioned table with the rows of ``df``."""
+    spark = df.sparkSession
+    ensure_partitioned_table(spark, name, schema_ddl, partition_col)
+    cols = spark.table(name).columns
+    df.select(*cols).write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+
+
 def delete_partitions(spark: SparkSession, name: str, partition_col: str, values: Iterable[int]) -> DataFrame:
     """Remove every row of the listed partitions; repeating it changes nothing."""
     existing = _partitions(spark, name, partition_col)
