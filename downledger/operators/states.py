@@ -16,7 +16,8 @@ intervals.  It follows the legacy monthly rules exactly:
   status as ``end_status``), or at ``as_of`` with its own status.
 
 Per-terminal neighbours come from ``with_neighbor``, split by time buckets, so
-one very busy terminal does not end up in one task.
+one very busy terminal does not end up in one task.  The log promises a
+terminal and a time on every reading, so keys are declared never NULL.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from downledger.functions.calendar import lit_ts, seconds_between
 from downledger.functions.codes import collapse_status
 from downledger.functions.hours import hours_decimal
-from downledger.operators.neighbors import time_bucket, with_neighbor
+from downledger.operators.neighbors import adaptive_time_bucket, time_bucket, with_neighbor
 from downledger.params import RunParams
+from downledger.session import cut_lineage
 
 _ORDER = ["event_ts", "seed_rank", "logged_at", "status"]
 
@@ -77,18 +79,26 @@ def status_change_points(
 ) -> DataFrame:
     """Change points of a seeded log (see module docstring).
 
-    Returns terminal_id, event_ts, status, is_seed, logged_at, seed_rank.
+    Returns terminal_id, event_ts, status, is_seed, logged_at, seed_rank and
+    time_bucket (the partitioning column, reused by ``status_intervals``).
     """
     h = lit_ts(params.horizon)
-    ordered = _ordered(log)
+    ordered = adaptive_time_bucket(
+        _ordered(log),
+        ["terminal_id"],
+        "event_ts",
+        params.rows_per_bucket,
+        sizing=log.where(~F.col("is_seed")).select("terminal_id", "event_ts"),
+    )
     marked = with_neighbor(
         ordered,
         keys=["terminal_id"],
-        bucket=time_bucket(F.col("event_ts"), params.bucket_seconds),
+        bucket="time_bucket",
         order=_ORDER,
         carry=["status"],
         direction="prev",
         prefix="prev_",
+        keys_never_null=True,
     )
     changed = (
         F.col("prev_exists")
@@ -99,7 +109,9 @@ def status_change_points(
     keep = (F.col("event_ts") == h) | changed
     if keep_first:
         keep = keep | ~F.col("prev_exists")
-    return marked.filter(keep).select("terminal_id", "event_ts", "status", "is_seed", "logged_at", "seed_rank")
+    return marked.filter(keep).select(
+        "terminal_id", "event_ts", "status", "is_seed", "logged_at", "seed_rank", "time_bucket"
+    )
 
 
 def status_intervals(changes: DataFrame, params: RunParams = RunParams()) -> DataFrame:
@@ -110,14 +122,21 @@ def status_intervals(changes: DataFrame, params: RunParams = RunParams()) -> Dat
     """
     a = lit_ts(params.as_of)
     pts = changes.filter(F.col("event_ts") <= a)
+    if "time_bucket" not in pts.columns:
+        pts = pts.withColumn("time_bucket", time_bucket(F.col("event_ts"), params.bucket_seconds))
+    # Change points are far fewer than readings.  Materialising them in the shared
+    # checkpoint folder keeps the next step from recomputing them in each of its
+    # branches, keeps their partitioning, and bounds the work lost with an executor.
+    pts = cut_lineage(pts)
     paired = with_neighbor(
         pts,
         keys=["terminal_id"],
-        bucket=time_bucket(F.col("event_ts"), params.bucket_seconds),
+        bucket="time_bucket",
         order=_ORDER,
         carry=["event_ts", "status"],
         direction="next",
         prefix="next_",
+        keys_never_null=True,
     )
     end_ts = F.when(F.col("next_exists"), F.col("next_event_ts")).otherwise(a)
     end_status = F.when(F.col("next_exists"), F.col("next_status")).otherwise(F.col("status"))

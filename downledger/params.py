@@ -50,8 +50,10 @@ class RunParams:
     purge_months:  month labels purged from the monthly fact after the run.
     free_hours:    monthly allowance per terminal, month and marketer.
     tariff:        price bands, see ``DEFAULT_TARIFF``.
-    bucket_seconds: width of the time buckets that split one terminal's log
-                   into independent window partitions (skew control).
+    bucket_seconds: width of fixed time buckets where a job splits a key's rows
+                   by time without sizing them (skew control).
+    rows_per_bucket: target rows per window partition when one terminal's log
+                   is split into time buckets sized from its volume.
     """
 
     horizon: dt.datetime = ts("2021-03-21 00:00:00")
@@ -68,6 +70,7 @@ class RunParams:
     free_hours: int = 24
     tariff: tuple[tuple[int, int, int, int], ...] = field(default=DEFAULT_TARIFF)
     bucket_seconds: int = 6 * 3600
+    rows_per_bucket: int = 2_000_000
 
     def with_(self, **changes) -> "RunParams":
         return replace(self, **changes)

@@ -73,16 +73,19 @@ def outages_df(t: Tables, p: RunParams = DEFAULT, keep_first: bool = False) -> D
     return O.outage_report(t.readings, t.terminals, t.profiles, p, keep_first=keep_first)
 
 
-def period_outages_df(t: Tables, p: RunParams = DEFAULT) -> DataFrame:
-    return O.period_outages(outages_df(t, p), p.period_start)
+def period_outages_df(t: Tables, p: RunParams = DEFAULT, outages: DataFrame | None = None) -> DataFrame:
+    outages = outages_df(t, p) if outages is None else outages
+    return O.period_outages(outages, p.period_start)
 
 
-def period_transactions_df(t: Tables, p: RunParams = DEFAULT) -> DataFrame:
-    return E.period_transactions(t.transactions, outages_df(t, p), p.period_start, p.stage_from)
+def period_transactions_df(t: Tables, p: RunParams = DEFAULT, outages: DataFrame | None = None) -> DataFrame:
+    outages = outages_df(t, p) if outages is None else outages
+    return E.period_transactions(t.transactions, outages, p.period_start, p.stage_from)
 
 
 def counted_outages_df(t: Tables, p: RunParams = DEFAULT) -> DataFrame:
-    return E.outage_transaction_counts(period_outages_df(t, p), period_transactions_df(t, p))
+    outages = outages_df(t, p)
+    return E.outage_transaction_counts(period_outages_df(t, p, outages), period_transactions_df(t, p, outages))
 
 
 def silent_outages_df(t: Tables, p: RunParams = DEFAULT) -> DataFrame:
