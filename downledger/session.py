@@ -23,10 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     if spark.sparkContext.master.startswith("local"):
+        # ``spark.checkpoint.dir`` cannot be changed on a running session, so
+        # the folder is registered with the SparkContext, where it is read back.
         root = tempfile.mkdtemp(prefix="downledger-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
-        return root
+        return spark.sparkContext.getCheckpointDir() or root
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
