@@ -33,11 +33,51 @@ def idiv(a: Column, b: int) -> Column:
     return F.call_function("div", a, F.lit(b))
 
 
+# Gregorian text forms accepted for times: date and time with dashes, date and
+# time with slashes, and a date with slashes (midnight).
+GREGORIAN_FORMS = (
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", "%Y-%m-%d %H:%M:%S"),
+    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", "%Y/%m/%d %H:%M:%S"),
+    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", "%Y/%m/%d"),
+)
+
+
+def parse_gregorian(text: Column) -> Column:
+    """``timestamp_ntz`` of a Gregorian text in one of ``GREGORIAN_FORMS``.
+
+    The text must match a form exactly (zero-padded, no surrounding spaces) and
+    name a real date and time; anything else gives NULL.  No time zone is
+    involved: the parts are assembled with ``try_make_timestamp_ntz``.
+    """
+    out = []
+    for pattern, _ in GREGORIAN_FORMS:
+        parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 4)]
+        if pattern.count("(") == 6:
+            parts += [F.regexp_extract(text, pattern, i).cast("int") for i in range(4, 7)]
+        else:
+            parts += [F.lit(0), F.lit(0), F.lit(0)]
+        out.append(F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*parts)))
+    return F.coalesce(*out)
+
+
+def parse_gregorian_text(value: str) -> dt.datetime:
+    """A parameter given as Gregorian text in one of ``GREGORIAN_FORMS``."""
+    for _, fmt in GREGORIAN_FORMS:
+        try:
+            return dt.datetime.strptime(value, fmt)
+        except ValueError:
+            continue
+    raise ValueError(f"not a Gregorian time in a known form: {value!r}")
+
+
 def lit_ts(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal; ``F.lit(datetime)`` would give a zoned timestamp."""
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal; ``F.lit(datetime)`` would give a zoned timestamp.
+
+    Text is read in any of ``GREGORIAN_FORMS``; other text is refused.
+    """
+    if isinstance(value, str):
+        value = parse_gregorian_text(value)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def epoch_seconds(ts: Column) -> Column:

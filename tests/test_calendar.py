@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from downledger.functions import calendar as C
@@ -70,3 +72,33 @@ def test_labels_and_keys(spark):
         C.label_month_key(F.lit("1401/10")).alias("k10"),
     ).first()
     assert (r.label, r.key, r.day, r.k10) == ("1401/4", 140104, "14010410", 140110)
+
+
+def test_gregorian_texts_in_three_forms(spark):
+    from downledger.functions.calendar import parse_gregorian, parse_gregorian_text
+
+    texts = [
+        "2021-03-21 00:00:00",
+        "2022/06/22 13:45:07",
+        "2022/06/22",
+        "2021-02-29 00:00:00",  # no such day
+        "2022-6-22 00:00:00",  # not zero-padded
+        " 2022/06/22",
+        "2022/06/22 24:00:00",
+        None,
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["ts"] for r in df.select(parse_gregorian(F.col("t")).alias("ts")).collect()]
+    assert got == [
+        dt.datetime(2021, 3, 21),
+        dt.datetime(2022, 6, 22, 13, 45, 7),
+        dt.datetime(2022, 6, 22),
+        None,
+        None,
+        None,
+        None,
+        None,
+    ]
+    assert parse_gregorian_text("2022/06/22") == dt.datetime(2022, 6, 22)
+    with pytest.raises(ValueError):
+        parse_gregorian_text("22/06/2022")
