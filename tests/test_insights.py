@@ -234,3 +234,18 @@ def test_duration_forecast_beats_the_median_on_held_out_months(spark, sf):
     assert mae == pytest.approx(out["holdout_mae"].iloc[0], rel=1e-9)
     assert out["holdout_mae"].iloc[0] < out["baseline_mae"].iloc[0]
     assert len(out) == close.outages_df(Tables(spark, sf)).count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        insights.reading_anomaly_detection,
+        insights.terminal_downtime_clusters,
+        insights.outage_risk_score,
+        insights.outage_duration_forecast,
+    ],
+)
+def test_model_jobs_run_on_dirty_tables(spark, data_root, job):
+    out = job(spark, os.path.join(data_root, "odd"))
+    assert out.count() > 0
+    assert "terminal_id" in out.columns
