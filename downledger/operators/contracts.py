@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from downledger.functions.calendar import lit_ts, parse_persian, persian_day_key, seconds_between
 from downledger.functions.hours import hours_decimal
+from downledger.operators.neighbors import time_bucket
 from downledger.params import RunParams
 
+# Width of the time buckets that split the outage-to-contract range join.
+PAIR_BUCKET_SECONDS = 30 * 86400
+
 
 def parse_contract_dates(requests: DataFrame) -> DataFrame:
     """request_id, start_ts, start_valid, end_ts, end_valid for every request."""
@@ -105,9 +109,15 @@ def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = F
     ends with the period.  ``complete=True`` adds a ``span`` segment ``cs..ce`` for
     the first case and keeps only ``IN`` for the second.
 
-    One join on code with the overlap test ``s <= ce and e >= cs`` feeds all
-    tags; the tags come from one array expression, exploded.  ``extra_keys`` are
-    outage columns carried through (for example a billing run key).
+    One range join feeds all tags: both sides are expanded into the 30-day
+    buckets they cover and joined on ``(code, bucket)`` with the overlap test
+    ``s <= ce and e >= cs``.  Many terminals can share a code, so a join on the
+    code alone would pair every outage of the code with every contract of it;
+    per bucket only the contracts in force around that time meet.  A pair is kept
+    only in the bucket holding the start of its overlap, which both sides cover,
+    so every overlapping pair is found exactly once.  The tags come from one
+    array expression, exploded.  ``extra_keys`` are outage columns carried
+    through (for example a billing run key).
     """
     o = outages.select(
         *extra_keys,
@@ -124,7 +134,21 @@ def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = F
     )
     s, e = F.col("outage_start"), F.col("outage_end")
     cs, ce = F.col("contract_start"), F.col("contract_end")
-    pairs = o.join(p, on="terminal_code", how="inner").where((s <= ce) & (e >= cs))
+
+    def covered(a, b):
+        # Buckets from the earlier to the later end point (an inverted contract
+        # period still covers the instants between its two ends).
+        lo, hi = F.least(a, b), F.greatest(a, b)
+        return F.explode(F.sequence(time_bucket(lo, PAIR_BUCKET_SECONDS), time_bucket(hi, PAIR_BUCKET_SECONDS)))
+
+    ob = o.select("*", covered(s, e).alias("__b"))
+    pb = p.select("*", covered(cs, ce).alias("__b"))
+    first_shared = time_bucket(F.greatest(s, cs), PAIR_BUCKET_SECONDS)
+    pairs = (
+        ob.join(pb, on=["terminal_code", "__b"], how="inner")
+        .where((s <= ce) & (e >= cs) & (F.col("__b") == first_shared))
+        .drop("__b")
+    )
 
     is_in = (s >= cs) & (e <= ce)
     is_cur = (s < cs) & (e > cs) & (e <= ce)
