@@ -70,7 +70,12 @@ def _month_key(label: str) -> int:
 
 
 def outages_df(t: Tables, p: RunParams = DEFAULT, keep_first: bool = False) -> DataFrame:
-    return O.outage_report(t.readings, t.terminals, t.profiles, p, keep_first=keep_first)
+    """The outage report of ``t``, planned once per table handle and parameters.
+
+    Building it runs eager work (bucket sizing, the change-point checkpoint), so
+    jobs that use the outages along several paths share one plan.
+    """
+    return t.memo(("outages", p, keep_first), lambda: O.outage_report(t.readings, t.terminals, t.profiles, p, keep_first=keep_first))
 
 
 def period_outages_df(t: Tables, p: RunParams = DEFAULT, outages: DataFrame | None = None) -> DataFrame:

@@ -81,6 +81,13 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """A derived DataFrame of these tables, built once per key for this handle."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @property
     def readings(self) -> DataFrame:
