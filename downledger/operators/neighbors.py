@@ -119,13 +119,15 @@ def adaptive_time_bucket(
     """Add a time bucket whose width is sized per key for about ``rows_per_bucket`` rows.
 
     Per-key row counts and time ranges come from one grouped aggregation (map-side
-    partial aggregation, one row per key).  A key with few rows gets a single
-    bucket (a plain per-key window); a key with many rows gets buckets of
-    ``span * rows_per_bucket / rows`` seconds, rounded up to a power-of-two
-    multiple of a minute.  The per-key widths are broadcast when their number is
-    bounded, otherwise joined (adaptive execution splits a skewed join).
-    ``sizing`` (keys and ``ts``) may give a cheaper set of rows to size from; keys
-    missing from it get a single bucket.
+    partial aggregation, one row per key).  A key with at most ``rows_per_bucket``
+    rows gets a single bucket (a plain per-key window); a key with more gets
+    buckets of ``span * rows_per_bucket / rows`` seconds, rounded up to a
+    power-of-two multiple of a minute.  Only those large keys carry a width, and
+    there are at most ``total rows / rows_per_bucket`` of them, so the widths stay
+    small enough to broadcast however many keys there are; if they are not (the
+    check is a bounded count), they are joined and adaptive execution splits a
+    skewed join.  ``sizing`` (keys and ``ts``) may give a cheaper set of rows to
+    size from; keys missing from it get a single bucket.
     """
     from downledger.functions.calendar import epoch_seconds, seconds_between
     from downledger.operators.dims import bounded_broadcast
@@ -137,7 +139,7 @@ def adaptive_time_bucket(
     span = (seconds_between(F.col("__lo"), F.col("__hi")) + 1).cast("double")
     raw = F.greatest(F.lit(60.0), span * F.lit(float(rows_per_bucket)) / F.col("__n"))
     width = (F.lit(60) * F.pow(F.lit(2.0), F.ceil(F.log2(raw / F.lit(60.0))))).cast("long")
-    widths = stats.select(*keys, width.alias("__w"))
+    widths = stats.where(F.col("__n") > rows_per_bucket).select(*keys, width.alias("__w"))
     joined = df.join(bounded_broadcast(widths), on=keys, how="left")
     bucket = F.coalesce(F.floor(epoch_seconds(F.col(ts)) / F.col("__w")).cast("long"), F.lit(0).cast("long"))
     return joined.withColumn(out, bucket).drop("__w")

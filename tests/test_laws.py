@@ -258,3 +258,21 @@ def test_ingest_conserves_rows(spark, sf):
     bad = spark.table(streams.READING_QUARANTINE_TABLE).count()
     assert out + bad == Tables(spark, sf).readings.count()
     assert streams.ingest_status_log(spark, sf).count() == out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bucket_size_does_not_change_outages_or_intervals(spark, data_root, folder):
+    """Sized time buckets split busy terminals into window partitions; the split must not show."""
+    from downledger.operators import states as S
+    from downledger.params import RunParams
+
+    t = Tables(spark, os.path.join(data_root, folder))
+    tiny = RunParams(rows_per_bucket=50)
+    cols = ("terminal_id", "start_ts", "end_ts", "end_status", "hours")
+    assert rows(close.outages_df(t, tiny), *cols) == rows(close.outages_df(t), *cols)
+
+    def intervals(p):
+        return S.status_intervals(S.status_change_points(S.seeded_status_log(t.readings, p), p), p)
+
+    icols = ("terminal_id", "start_ts", "end_ts", "status", "end_status")
+    assert rows(intervals(tiny), *icols) == rows(intervals(RunParams()), *icols)
