@@ -5,7 +5,7 @@ contracts all meet on it, and the penalty is priced per code, month and
 marketer, so a code is either wholly in a sample or wholly out of it.  A code is
 in sample ``b`` of ``buckets`` when a salted 64-bit hash of the code falls in
 bucket ``b``.  The rule needs no lookup table, gives every table the same
-verdict for the same code, and splits the codes into ``buckets`` disjoint
+answer for the same code, and splits the codes into ``buckets`` disjoint
 samples whose union is the whole population.
 """
 
