@@ -102,3 +102,29 @@ def test_gregorian_texts_in_three_forms(spark):
     assert parse_gregorian_text("2022/06/22") == dt.datetime(2022, 6, 22)
     with pytest.raises(ValueError):
         parse_gregorian_text("22/06/2022")
+
+
+def test_persian_text_round_trips_to_the_second(spark):
+    """Random instants (hypothesis) survive rendering to Persian text and parsing back."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    instants = st.lists(
+        st.datetimes(min_value=dt.datetime(1950, 1, 1), max_value=dt.datetime(2100, 12, 31, 23, 59, 59)).map(
+            lambda x: x.replace(microsecond=0)
+        ),
+        min_size=1,
+        max_size=200,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(instants)
+    def check(values):
+        df = spark.createDataFrame([(v.strftime("%Y-%m-%d %H:%M:%S"),) for v in values], "s string").select(
+            F.col("s").cast("timestamp_ntz").alias("t")
+        )
+        got = df.select("t", C.parse_persian(C.persian_text(F.col("t"))).alias("b")).collect()
+        for r in got:
+            assert r.b.valid and r.b.ts == r.t
+
+    check()
