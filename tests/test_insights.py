@@ -249,3 +249,9 @@ def test_model_jobs_run_on_dirty_tables(spark, data_root, job):
     out = job(spark, os.path.join(data_root, "odd"))
     assert out.count() > 0
     assert "terminal_id" in out.columns
+
+
+def test_models_refuse_a_log_too_short_to_fit(spark, months):
+    late = spark.createDataFrame(months).where(F.col("month_index") >= insights.label_index("1401/8"))
+    with pytest.raises(ValueError):
+        insights.risk_scores(insights.risk_features(late), insights.label_index("1401/9"))
