@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from downledger.functions.calendar import (
     label_month_key,
-    lit_ts,
     persian_day_key,
     persian_month_key,
     persian_month_label,
