@@ -84,7 +84,15 @@ class Tables:
         self._memo: dict = {}
 
     def memo(self, key, build):
-        """A derived DataFrame of these tables, built once per key for this handle."""
+        """A derived DataFrame of these tables, built once per key for this handle.
+
+        A key that cannot be hashed (parameters given as lists, for example) is
+        simply not remembered.
+        """
+        try:
+            hash(key)
+        except TypeError:
+            return build()
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]

@@ -69,3 +69,17 @@ def test_close_ignores_input_order_and_partitioning(spark, sf):
         return sorted(tuple(r) for r in close.penalty_df(t).collect())
 
     assert rows(ShuffledTables(spark, sf)) == rows(Tables(spark, sf))
+
+
+def test_table_handle_remembers_plans_by_hashable_key(spark, sf):
+    t = Tables(spark, sf)
+    built = []
+
+    def build():
+        built.append(1)
+        return len(built)
+
+    assert t.memo(("x", 1), build) == 1
+    assert t.memo(("x", 1), build) == 1
+    assert t.memo(("x", ["unhashable"]), build) == 2
+    assert t.memo(("x", ["unhashable"]), build) == 3
