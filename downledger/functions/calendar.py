@@ -36,9 +36,9 @@ def idiv(a: Column, b: int) -> Column:
 # Gregorian text forms accepted for times: date and time with dashes, date and
 # time with slashes, and a date with slashes (midnight).
 GREGORIAN_FORMS = (
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", "%Y-%m-%d %H:%M:%S"),
-    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", "%Y/%m/%d %H:%M:%S"),
-    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", "%Y/%m/%d"),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z", "%Y-%m-%d %H:%M:%S"),
+    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z", "%Y/%m/%d %H:%M:%S"),
+    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})\z", "%Y/%m/%d"),
 )
 
 
@@ -199,7 +199,7 @@ def persian_month_index(ts: Column) -> Column:
     return p["y"] * 12 + p["m"] - 1
 
 
-_PERSIAN_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_PERSIAN_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_persian(text: Column) -> Column:

@@ -27,6 +27,6 @@ def normalised_tx_type(tx_type: Column) -> Column:
 
 def numeric_code(code: Column) -> Column:
     """A terminal code as a number; a code that is not all digits fails the job."""
-    return F.when(code.rlike("^[0-9]+$"), code.cast("bigint")).otherwise(
+    return F.when(code.rlike(r"^[0-9]+\z"), code.cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit("terminal code is not numeric: "), F.coalesce(code, F.lit("NULL"))))
     ).cast("bigint")

@@ -29,6 +29,14 @@ def stage_transactions(transactions: DataFrame, stage_from) -> DataFrame:
     return transactions.filter(F.col("tx_ts") >= lit_ts(stage_from))
 
 
+def coded_transactions(transactions: DataFrame, period_start, stage_from) -> DataFrame:
+    """Transactions from the period start on as tx_ts, terminal_code, tx_type, amount; repeats kept."""
+    lower = F.greatest(lit_ts(period_start), lit_ts(stage_from))
+    return transactions.filter(F.col("tx_ts") >= lower).select(
+        "tx_ts", terminal_code(F.col("terminal")).alias("terminal_code"), "tx_type", "amount"
+    )
+
+
 def period_transactions(
     transactions: DataFrame, outages: DataFrame, period_start, stage_from
 ) -> DataFrame:
@@ -36,13 +44,10 @@ def period_transactions(
 
     Returns tx_ts, terminal_code, tx_type, amount; repeats kept.
     """
-    lower = F.greatest(lit_ts(period_start), lit_ts(stage_from))
     codes = outages.select(terminal_code(F.col("serial")).alias("terminal_code")).where(
         F.col("terminal_code").isNotNull()
     ).distinct()
-    tx = transactions.filter(F.col("tx_ts") >= lower).select(
-        "tx_ts", terminal_code(F.col("terminal")).alias("terminal_code"), "tx_type", "amount"
-    )
+    tx = coded_transactions(transactions, period_start, stage_from)
     return tx.join(codes, on="terminal_code", how="left_semi").select("tx_ts", "terminal_code", "tx_type", "amount")
 
 
@@ -101,7 +106,7 @@ def interval_evidence(
 
 def outage_transaction_counts(period_outages: DataFrame, period_tx: DataFrame) -> DataFrame:
     """Every period outage with ``tx_count``, transactions at its code during it."""
-    ids = ["terminal_id", "start_ts"]
+    ids = ["terminal_id", "start_ts", "end_ts"]
     return interval_evidence(period_outages, period_tx, ids).drop("first_tx_ts", "last_tx_ts", "amount_total")
 
 

@@ -30,6 +30,7 @@ def cesaro_limit(counts: np.ndarray, doublings: int = 40) -> np.ndarray:
     for k in range(doublings):
         s = s + s @ power
         power = power @ power
+        power /= power.sum(axis=1, keepdims=True)  # rounding would drift with every squaring
     pi = s / (2.0 ** doublings)
     return pi / pi.sum()
 

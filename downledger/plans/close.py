@@ -88,8 +88,8 @@ def period_transactions_df(t: Tables, p: RunParams = DEFAULT, outages: DataFrame
 
 
 def counted_outages_df(t: Tables, p: RunParams = DEFAULT) -> DataFrame:
-    outages = outages_df(t, p)
-    return E.outage_transaction_counts(period_outages_df(t, p, outages), period_transactions_df(t, p, outages))
+    transactions = E.coded_transactions(t.transactions, p.period_start, p.stage_from)
+    return E.outage_transaction_counts(period_outages_df(t, p), transactions)
 
 
 def silent_outages_df(t: Tables, p: RunParams = DEFAULT) -> DataFrame:
@@ -227,36 +227,33 @@ def monthly_downtime_hours(spark: SparkSession, data_dir: str, params: RunParams
 
 
 def delete_fact_months(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    """Store this run's monthly fact as the whole table, then purge the purge months.
+    """Store this run's months in the monthly fact, then purge the purge months.
 
-    Returns the stored table after the purge.
+    Months stored by earlier runs stay as they are.  Returns the stored table
+    after the purge, read at once so that later writers do not disturb it.
     """
-    slices = fact_df(Tables(spark, data_dir), params)
-    sinks.replace_all_partitions(_fact_rows(slices), FACT_TABLE, "month_key", FACT_DDL)
+    monthly_fact(spark, data_dir, params)
     table = sinks.delete_partitions(spark, FACT_TABLE, "month_key", [_month_key(m) for m in params.purge_months])
-    return table.select(*FACT_COLUMNS)
+    return cut_lineage(table.select(*FACT_COLUMNS))
 
 
 def monthly_penalty(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """The monthly close: billed-month hours per code and marketer, priced on the tariff.
 
-    Stores the billed month's slices in the monthly fact (replacing that month),
-    purges the purge months from it and replaces the billed month in the
-    penalty table.  Only the billed month is written, so a rerun, or a restart
-    after a stop, leaves identical tables.
+    Stores the slices of this run in the monthly fact, each month replacing its
+    stored one, purges the purge months from it and replaces the billed month in
+    the penalty table.  Other months stay as earlier closes left them, and a
+    rerun, or a restart after a stop, leaves identical tables.
     """
-    t = Tables(spark, data_dir)
-    billed = fact_df(t, params).where(F.col("month_label") == params.billed_month)
-    sinks.replace_partitions(_fact_rows(billed), FACT_TABLE, "month_key", [_month_key(params.billed_month)], FACT_DDL)
-    sinks.delete_partitions(spark, FACT_TABLE, "month_key", [_month_key(m) for m in params.purge_months])
-    stored = spark.table(FACT_TABLE).where(F.col("month_key") == _month_key(params.billed_month))
-    stored = stored.withColumn("seconds", F.round(F.col("hours") * 3600).cast("long"))
-    penalty = monthly_penalty_from_slices(stored, params.billed_month, params)
-    rows = penalty.withColumn("month_key", label_month_key(F.col("month_label")))
-    sinks.replace_partitions(rows, PENALTY_TABLE, "month_key", [_month_key(params.billed_month)], PENALTY_DDL)
-    return spark.table(PENALTY_TABLE).where(
-        F.col("month_key") == _month_key(params.billed_month)
-    ).select(*PENALTY_COLUMNS)
+    slices = cut_lineage(fact_df(Tables(spark, data_dir), params))
+    billed, purged = _month_key(params.billed_month), [_month_key(m) for m in params.purge_months]
+    rows = _fact_rows(slices).where(~F.col("month_key").isin(purged))
+    months = {row[0] for row in rows.select("month_key").distinct().collect()}
+    sinks.replace_partitions(rows, FACT_TABLE, "month_key", months | {billed}, FACT_DDL)
+    sinks.delete_partitions(spark, FACT_TABLE, "month_key", purged)
+    penalty = cut_lineage(monthly_penalty_from_slices(slices, params.billed_month, params).select(*PENALTY_COLUMNS))
+    sinks.replace_partitions(penalty.withColumn("month_key", F.lit(billed)), PENALTY_TABLE, "month_key", [billed], PENALTY_DDL)
+    return penalty
 
 
 def monthly_penalty_exact(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:

@@ -28,6 +28,7 @@ from downledger.sources.tables import STATUS_READING, Tables
 from downledger.streaming.io import (
     read_output,
     read_stream,
+    read_table,
     run_to_end,
     stream_paths,
     terminal_bucket,
@@ -61,14 +62,16 @@ def ingest_status_log(spark: SparkSession, data_dir: str, params: RunParams = DE
 
     Unusable rows (no terminal, no time, or a reading time after its arrival)
     go to a quarantine table with a reason.  Days present in the load replace
-    the stored days, so loading the same input again leaves the same table.
+    the stored days, so loading the same input again leaves the same table, and
+    other stored days stay.  Returns the rows of this load.  Rows are gathered by
+    day before the write, large days over several tasks, to avoid small files.
     """
     r = Tables(spark, data_dir).readings
     good = r.where(_usable()).withColumn("reading_day", F.to_date("reading_ts"))
     bad = r.where(~_usable()).withColumn("reason", _reason())
     sinks.replace_table(bad, READING_QUARANTINE_TABLE)
-    sinks.write_partitions(good, READING_TABLE, "reading_day", READING_DDL.replace(", reading_day date", "") + ", reading_day date")
-    return spark.table(READING_TABLE).select("terminal_id", "reading_ts", "final_status", "logged_at", "reading_day")
+    sinks.write_partitions(good.hint("rebalance", "reading_day"), READING_TABLE, "reading_day", READING_DDL.replace(", reading_day date", "") + ", reading_day date")
+    return good.select("terminal_id", "reading_ts", "final_status", "logged_at", "reading_day")
 
 
 def stream_status_ingest(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -126,7 +129,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str, params: RunParams =
         upsert_buckets(spark, out, LATEST_SCHEMA, touched, lambda cur: _latest_per_terminal(cur.drop("bucket").unionByName(fresh.drop("bucket"))))
 
     run_to_end(src.writeStream.foreachBatch(merge), ckpt)
-    table = read_output(spark, out, LATEST_SCHEMA)
+    table = read_table(spark, out, LATEST_SCHEMA)
     return table.select(
         "terminal_id",
         "reading_ts",
@@ -189,7 +192,7 @@ def stream_outage_detection(spark: SparkSession, data_dir: str, params: RunParam
         upsert_buckets(spark, out, OUTAGE_SCHEMA, touched, lambda cur: outages)
 
     run_to_end(src.writeStream.foreachBatch(step), ckpt)
-    return read_output(spark, out, OUTAGE_SCHEMA).drop("bucket")
+    return read_table(spark, out, OUTAGE_SCHEMA).drop("bucket")
 
 
 LAST_STATE_SCHEMA = T.StructType(
@@ -225,7 +228,8 @@ def stream_open_outages(spark: SparkSession, data_dir: str, params: RunParams =
             F.max(F.struct("event_ts", "seed_rank", "logged_at", "status")).alias("c")
         )
         latest = readings.groupBy("terminal_id").agg(F.max("reading_ts").alias("last_reading_ts"))
-        rows = last.join(latest, on="terminal_id", how="left").select(
+        # terminals without a change point count for the clock
+        rows = latest.join(last, on="terminal_id", how="left").select(
             "terminal_id",
             F.col("c.event_ts").alias("start_ts"),
             F.col("c.status").alias("status"),
@@ -235,7 +239,7 @@ def stream_open_outages(spark: SparkSession, data_dir: str, params: RunParams =
         upsert_buckets(spark, out, LAST_STATE_SCHEMA, touched, lambda cur: rows)
 
     run_to_end(src.writeStream.foreachBatch(step), ckpt)
-    states = read_output(spark, out, LAST_STATE_SCHEMA)
+    states = read_table(spark, out, LAST_STATE_SCHEMA)
     clock = states.agg(F.max("last_reading_ts").alias("clock"))
     t = Tables(spark, data_dir)
     d = terminal_directory(t.terminals, t.profiles).select("terminal_id", "serial", "profile_name")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +34,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Checkpoint location of streaming query ``name`` under the shared folder."""
-    return os.path.join(checkpoint_root(spark), "streams", name)

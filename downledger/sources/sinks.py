@@ -2,15 +2,15 @@
 
 Staging tables are replaced whole on every run; the monthly fact and penalty
 tables are partitioned by ``month_key`` (``100 * year + month``) and a run
-replaces only its own months with a static ``INSERT OVERWRITE ... PARTITION``,
-which also clears a month whose new result is empty.  Purging a month is the
-same statement with no rows.  Files are managed by Spark's catalog under the
-session's warehouse; the library never deletes paths itself.
+replaces only its own months.  A month whose new result is empty, or that is
+purged, is overwritten with no rows.  All files are written and replaced by
+Spark under the session's warehouse.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ def table_location(spark: SparkSession, name: str) -> str:
     catalog may be in memory) finds the rows of earlier runs again.
     """
     root = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and root.removeprefix("file:").rstrip("/").endswith("/spark-warehouse"):
+        raise RuntimeError("set spark.sql.warehouse.dir to a shared folder before running this job on a cluster")
     return root.rstrip("/") + "/" + name.replace(".", "/")
 
 
@@ -65,18 +67,34 @@ def _partitions(spark: SparkSession, name: str, partition_col: str) -> set[int]:
 
 
 def _clear_partitions(spark: SparkSession, name: str, partition_col: str, values: Iterable[int]) -> None:
-    """Empty the listed partitions with static overwrites of no rows (no source is read)."""
-    table = spark.table(name)
-    data = [f for f in table.schema.fields if f.name != partition_col]
-    empty = spark.createDataFrame([], T.StructType(data))
-    view = f"__empty_{abs(hash(name))}"
-    empty.createOrReplaceTempView(view)
-    cols = ", ".join(f"`{f.name}`" for f in data)
+    """Empty the listed partitions.
+
+    Each is overwritten with no rows in its own folder, so another session that
+    writes other partitions of the table at the same time is not disturbed.
+    """
+    data = [f for f in spark.table(name).schema.fields if f.name != partition_col]
+    empty = spark.createDataFrame([], T.StructType(data)).coalesce(1)
     for v in values:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {_q(name)} PARTITION ({partition_col} = {int(v)}) SELECT {cols} FROM {view}"
-        )
-    spark.catalog.dropTempView(view)
+        empty.write.mode("overwrite").parquet(f"{table_location(spark, name)}/{partition_col}={int(v)}")
+    spark.catalog.refreshTable(name)
+
+
+@contextmanager
+def _only_written_partitions(spark: SparkSession):
+    """Let inserts overwrite only the partitions they have rows for.
+
+    ``insertInto`` follows the session's setting and ignores the writer's option.
+    """
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def replace_partitions(
@@ -84,32 +102,22 @@ def replace_partitions(
 ) -> None:
     """Replace partitions ``values`` of table ``name`` with the matching rows of ``df``.
 
-    ``df`` holds the table's columns, ``partition_col`` included.  The listed
-    partitions are first emptied (so a partition with no new rows does not keep
-    old rows), then the rows of ``df`` in those partitions are written in one job
-    with dynamic partition overwrite.  Other partitions are untouched.
+    ``df`` holds the table's columns, ``partition_col`` included.  A listed
+    partition with no new rows ends up empty; other partitions are untouched.
     """
     spark = df.sparkSession
-    values = [int(v) for v in values]
-    ensure_partitioned_table(spark, name, schema_ddl, partition_col)
-    _clear_partitions(spark, name, partition_col, [v for v in values if v in _partitions(spark, name, partition_col)])
-    write_partitions(df.where(F.col(partition_col).isin(values)), name, partition_col, schema_ddl)
+    values = {int(v) for v in values}
+    write_partitions(df.where(F.col(partition_col).isin(list(values))), name, partition_col, schema_ddl)
+    filled = {row[0] for row in df.select(partition_col).distinct().collect()}
+    _clear_partitions(spark, name, partition_col, sorted((values - filled) & _partitions(spark, name, partition_col)))
 
 
 def write_partitions(df: DataFrame, name: str, partition_col: str, schema_ddl: str) -> None:
     """Overwrite exactly the partitions that ``df`` has rows for, in one job."""
     spark = df.sparkSession
     ensure_partitioned_table(spark, name, schema_ddl, partition_col)
-    cols = spark.table(name).columns
-    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
-
-
-def replace_all_partitions(df: DataFrame, name: str, partition_col: str, schema_ddl: str) -> None:
-    """Replace the whole partitioned table with the rows of ``df``."""
-    spark = df.sparkSession
-    ensure_partitioned_table(spark, name, schema_ddl, partition_col)
-    cols = spark.table(name).columns
-    df.select(*cols).write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+    with _only_written_partitions(spark):
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
 
 
 def delete_partitions(spark: SparkSession, name: str, partition_col: str, values: Iterable[int]) -> DataFrame:
@@ -117,11 +125,3 @@ def delete_partitions(spark: SparkSession, name: str, partition_col: str, values
     existing = _partitions(spark, name, partition_col)
     _clear_partitions(spark, name, partition_col, [int(v) for v in values if int(v) in existing])
     return spark.table(name)
-
-
-def append_rows(df: DataFrame, name: str, partition_col: str | None = None) -> None:
-    """Append rows to a table (created on first use)."""
-    w = df.write.mode("append").format("parquet")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.saveAsTable(name)

@@ -67,12 +67,19 @@ def upsert_buckets(spark: SparkSession, path: str, schema, touched: DataFrame, r
 
     ``current`` is the stored rows of those buckets.  The rebuilt rows are
     checkpointed before the write so that the plan no longer reads the folder
-    it overwrites; a replay of the same batch rebuilds the same rows.
+    it overwrites; a replay of the same batch rebuilds the same rows.  Each
+    touched bucket also gets a row without a terminal, so that a bucket whose
+    new result is empty is overwritten too; ``read_table`` leaves those rows out.
     """
-    current = read_output(spark, path, schema).join(touched, on="bucket", how="left_semi")
-    rebuilt = cut_lineage(rebuild(current))
+    current = read_table(spark, path, schema).join(touched, on="bucket", how="left_semi")
+    rebuilt = cut_lineage(rebuild(current).unionByName(touched.select("bucket"), allowMissingColumns=True))
     overwrite_buckets(rebuilt, path)
 
 
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a table kept by ``upsert_buckets``."""
+    return read_output(spark, path, schema).where(F.col("terminal_id").isNotNull())
+
+
 def terminal_bucket(col: str = "terminal_id", buckets: int = 64):
     return F.pmod(F.hash(F.col(col)), F.lit(buckets)).cast("int")
