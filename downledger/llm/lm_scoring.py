@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log, log10
 from zlib import crc32
 
@@ -72,7 +73,12 @@ class Lexicon:
 
     @staticmethod
     def of(counts: DataFrame) -> Lexicon:
-        frequent = counts.orderBy(F.desc("n"), "token").limit(LEXICON).toPandas()
+        # the lowest frequency band from which on the tokens fit into the lexicon
+        band = F.floor(F.log2("n") * 8)
+        bands = counts.groupBy(band.alias("band")).agg(F.count("*").alias("tokens")).orderBy(F.desc("band")).collect()
+        sizes = accumulate(row.tokens for row in bands)
+        fitting = [row.band for row, size in zip(bands, sizes, strict=True) if size <= LEXICON]
+        frequent = counts.where(band >= min(fitting, default=10**6)).toPandas().sort_values(["n", "token"], ascending=[False, True])
         known = dict(zip(map(bytes, frequent["token"]), frequent["n"].tolist(), strict=True))
         own = {token: i for i, token in enumerate(list(known)[:OWN_CLASSES])}
         shared = F.crc32(F.substring("token", -3, 3)) % SHARED_CLASSES
