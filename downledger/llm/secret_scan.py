@@ -22,7 +22,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 #: Runs that the character models judge, and the ratio per character from which a run counts as random.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
-MIN_RATIO = 0.7
+MIN_RATIO = 0.0
 KINDS = ("assign", "access", "hex", "random")
 #: Labelled strings of each class that the models are trained on, taken in hash order.
 TRAINING_STRINGS = 20_000
