@@ -95,7 +95,7 @@ def _brute_anomalies(sf, threshold=insights.ANOMALY_Z):
     directory = terms.dropna(subset=["profile_id"]).merge(profs, on="profile_id")[["terminal_id", "profile_id"]]
     r = r.dropna(subset=["terminal_id", "reading_ts"]).copy()
     r["day"] = r["reading_ts"].dt.normalize()
-    r = r[(r["day"] >= "2021-03-21") & (r["day"] <= "2022-12-21")]
+    r = r[(r["day"] >= "2021-02-21") & (r["day"] <= "2022-12-21")]
     r["late"] = (r["logged_at"] - r["reading_ts"]).dt.total_seconds() > insights.LATE_SECONDS
     r["down"] = r["final_status"] > 90
     daily = r.groupby(["terminal_id", "day"]).agg(
@@ -142,7 +142,8 @@ def _brute_anomalies(sf, threshold=insights.ANOMALY_Z):
     long["own_z"] = np.where(long["own_days"] >= insights.OWN_MIN_DAYS, own_z, np.nan)
     long["profile_z"] = np.where(long["profile_terminals"] >= insights.PROFILE_MIN_TERMINALS, peer_z, np.nan)
     hit = (long["own_z"].abs() >= threshold) | (long["profile_z"].abs() >= threshold)
-    return long[hit & long["value"].notna()]
+    # the first 28 days are history only
+    return long[hit & long["value"].notna() & (long["day"] >= "2021-03-21")]
 
 
 def test_anomalies_equal_brute_force(spark, sf):
@@ -205,7 +206,8 @@ def test_risk_labels_are_next_month_overruns(spark, months):
 
 def test_risk_score_beats_chance_on_held_out_months(spark, sf):
     out = insights.outage_risk_score(spark, sf).toPandas()
-    assert out["terminal_id"].is_unique
+    registered = pd.read_parquet(os.path.join(sf, "pos_terminal.parquet"))["terminal_id"]
+    assert sorted(out["terminal_id"]) == sorted(registered)
     assert (out["target_month"] == "1401/10").all()
     assert out["risk_probability"].between(0, 1).all()
     assert out["holdout_rows"].iloc[0] > 0
