@@ -8,7 +8,7 @@ run time, so that an outage still open at the run time ends inside the contract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downledger.functions.calendar import lit_ts, parse_persian, persian_day_key, seconds_between
@@ -60,17 +60,24 @@ def contract_quarantine(requests: DataFrame, params: RunParams = RunParams()) ->
     )
 
 
-def contract_periods(requests: DataFrame, params: RunParams = RunParams()) -> DataFrame:
+def contract_periods(
+    requests: DataFrame, params: RunParams = RunParams(), extra_keys=(), as_of: Column | None = None
+) -> DataFrame:
     """Validity period of every chargeable request with valid date texts.
 
     Inverted and overlapping periods are kept unchanged.  The next request is
     found with ``lead`` over the code's requests; requests per code are few (a
     handful of handovers), so the window partition per code stays small.
+
+    ``extra_keys`` name columns that keep independent sets of requests apart (for
+    example those known at different closes); ``as_of`` then gives each its own
+    run time instead of that of ``params``.
     """
     dated = _with_dates(_chargeable(requests, params)).filter(F.col("__start_ok") & F.col("__end_ok"))
-    w = Window.partitionBy("terminal_code").orderBy("request_id")
-    open_end = F.timestamp_add("SECOND", F.lit(1), lit_ts(params.as_of))
+    w = Window.partitionBy(*extra_keys, "terminal_code").orderBy("request_id")
+    open_end = F.timestamp_add("SECOND", F.lit(1), lit_ts(params.as_of) if as_of is None else as_of)
     return dated.select(
+        *extra_keys,
         "request_id",
         "terminal_code",
         "marketer_id",
@@ -95,7 +102,7 @@ SEGMENT_COLUMNS = [
 ]
 
 
-def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = False, extra_keys=()) -> DataFrame:
+def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = False, extra_keys=(), shared_keys=()) -> DataFrame:
     """Charged segments of silent outages against the contract periods of their code.
 
     With outage ``s..e`` and period ``cs..ce``:
@@ -117,7 +124,8 @@ def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = F
     only in the bucket holding the start of its overlap, which both sides cover,
     so every overlapping pair is found exactly once.  The tags come from one
     array expression, exploded.  ``extra_keys`` are outage columns carried
-    through (for example a billing run key).
+    through (for example a billing run key); those also in ``shared_keys`` are
+    columns of both sides and must agree.
     """
     o = outages.select(
         *extra_keys,
@@ -127,6 +135,7 @@ def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = F
         "end_status",
     )
     p = periods.select(
+        *shared_keys,
         "terminal_code",
         "marketer_id",
         F.col("start_ts").alias("contract_start"),
@@ -145,7 +154,7 @@ def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = F
     pb = p.select("*", covered(cs, ce).alias("__b"))
     first_shared = time_bucket(F.greatest(s, cs), PAIR_BUCKET_SECONDS)
     pairs = (
-        ob.join(pb, on=["terminal_code", "__b"], how="inner")
+        ob.join(pb, on=[*shared_keys, "terminal_code", "__b"], how="inner")
         .where((s <= ce) & (e >= cs) & (F.col("__b") == first_shared))
         .drop("__b")
     )

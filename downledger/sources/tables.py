@@ -57,12 +57,20 @@ CONTRACT_REQUEST = T.StructType(
     ]
 )
 
+CONTRACT_FILING = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("filed_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "status_reading": STATUS_READING,
     "pos_terminal": POS_TERMINAL,
     "terminal_profile": TERMINAL_PROFILE,
     "acq_transaction": ACQ_TRANSACTION,
     "contract_request": CONTRACT_REQUEST,
+    "contract_filing": CONTRACT_FILING,
 }
 
 
@@ -76,7 +84,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the five raw tables of one data folder."""
+    """Lazy handles on the six raw tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -116,3 +124,7 @@ class Tables:
     @property
     def requests(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "contract_request")
+
+    @property
+    def filings(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "contract_filing")
