@@ -110,7 +110,8 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     secret = F.concat(_matches(text, ASSIGN, 2), _matches(text, ACCESS), _matches(text, HEX))
     random = docs.select(F.explode(secret).alias("value")).where("length(value) >= 12")
-    long_words = _matches(text, r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{10,}(?:[_/-][A-Za-z]+)*(?![A-Za-z0-9+/_=-])")
+    # possessive repeats keep no way back, so a very long chain of words needs no deep stack
+    long_words = _matches(text, r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{10,}+(?:[_/-][A-Za-z]++)*+(?![A-Za-z0-9+/_=-])")
     ordinary = docs.select(F.explode(long_words).alias("value"))
     return random.select("value", F.lit(True).alias("is_random")).union(ordinary.select("value", F.lit(False).alias("is_random")))
 
