@@ -19,16 +19,17 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downledger.llm.piece_codec import default_model
 from downledger.llm.texts import id_hash, with_text_columns
 
-#: Documents per language that the models are fitted on, taken in hash order.
+#: Different texts per language that the models are fitted on, taken in hash order.
 TRAINING_DOCS = 600
 ROUNDS = 3
+_LONGEST_WORD = 63
 UNKNOWN = "und"
 _FLOOR = 1e-9
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -133,11 +134,10 @@ def _by_length(words) -> list[list[str]]:
 
 
 class LanguageModel:
-    """Piece probabilities and share of each language."""
+    """Piece probabilities of each language; before reading a text, all languages count as equally likely."""
 
-    def __init__(self, pieces: list[str], languages: list[str], weights: np.ndarray, shares: np.ndarray):
-        self.vocabulary, self.languages = PieceVocabulary(pieces), languages
-        self.weights, self.log_shares = weights, np.log(shares)
+    def __init__(self, pieces: list[str], languages: list[str], weights: np.ndarray):
+        self.vocabulary, self.languages, self.weights = PieceVocabulary(pieces), languages, weights
 
     def score(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Most probable language of each text and its probability."""
@@ -152,38 +152,51 @@ class LanguageModel:
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
-            total = self.log_shares + np.fromiter(words.values(), float) @ np.array([logs[word] for word in words])
+            total = np.fromiter(words.values(), float) @ np.array([logs[word] for word in words])
             best = int(total.argmax())
             names.append(self.languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
         return names, scores
 
 
+def training_words(labelled: DataFrame, docs_per_language: int) -> DataFrame:
+    """``lang, word, n``: word counts of at most ``docs_per_language`` different texts of each language.
+
+    Texts are taken in the order of their hash and each once, so copies crowd
+    nothing out.  Only languages and hashes are shuffled to choose them, and each
+    task passes on at most ``docs_per_language`` hashes of a language.
+    """
+    usable = labelled.select("lang", "text", F.xxhash64("text").alias("key")).where("lang is not null and trim(text) != ''")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = usable.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
+    texts = usable.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    words = texts.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where(f"length(word) between 1 and {_LONGEST_WORD}")
+    return words.groupBy("lang", "word").agg(F.count("*").alias("n"))
+
+
 def fit_languages(labelled: DataFrame, pieces: list[str], docs_per_language: int = TRAINING_DOCS, rounds: int = ROUNDS) -> LanguageModel:
     """Fit the piece models on ``text`` and ``lang`` of ``labelled``.
 
-    At most ``docs_per_language`` documents of each language are used, in the
-    order of a hash of their text.  Their word counts are gathered by Spark
-    (words of up to 64 characters).  Rows without text or language are ignored;
-    without any other rows the model knows no language.
+    At most ``docs_per_language`` different texts of each language are used; their
+    word counts are gathered by Spark (words of up to 63 characters).  Rows
+    without text or language are ignored; without any other rows the model
+    knows no language.
     """
-    usable = labelled.select("lang", "text").where("lang is not null and trim(text) != ''")
-    languages = [row.lang for row in usable.groupBy("lang").count().orderBy("lang").collect()]
-    vocabulary, models, shares = PieceVocabulary(pieces), [], []
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    for row in training_words(labelled, docs_per_language).toLocalIterator():
+        counts[row.lang]["▁" + row.word] = row.n
+    vocabulary, languages, models = PieceVocabulary(pieces), sorted(counts), []
     for lang in languages:
-        taken = usable.where(F.col("lang") == lang).orderBy(F.xxhash64("text")).limit(docs_per_language)
-        words = taken.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("length(word) between 1 and 63")
-        counts = {"▁" + row.word: row["count"] for row in words.groupBy("word").count().toLocalIterator()}
-        lattices = [(vocabulary.lattice(g), np.array([counts[w] for w in g], float)) for g in _by_length(sorted(counts))]
+        known = counts[lang]
+        lattices = [(vocabulary.lattice(g), np.array([known[w] for w in g], float)) for g in _by_length(sorted(known))]
         weights = np.append(np.full(vocabulary.size, 1 / vocabulary.size), 0.0)
         for _ in range(rounds):
             found = sum((expected_counts(lattice, weights, times) for lattice, times in lattices), np.zeros(len(weights)))
             found = found[:-1] + 1e-3
             weights = np.append(np.maximum(found / found.sum(), _FLOOR), 0.0)
         models.append(weights)
-        shares.append(1.0)
     stacked = np.array(models).T if models else np.zeros((vocabulary.size + 1, 0))
-    return LanguageModel(pieces, languages, stacked, np.array(shares) / max(1, len(shares)))
+    return LanguageModel(pieces, languages, stacked)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

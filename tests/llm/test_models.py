@@ -63,6 +63,10 @@ def test_held_out_languages(spark):
     named = language_id.identify_languages(documents(spark, [*texts, "12 34", *ODD_TEXTS]), model).collect()
     assert [r.lang_pred for r in named[:4]] == ["de", "en", "fr", "und"]
     assert all(0 <= r.score <= 1 for r in named) and named[4].lang_pred == "und"
+    copies = labelled.union(spark.createDataFrame([("en", "copied text")] * 200, "lang string, text string"))
+    counts = {(r.lang, r.word): r.n for r in language_id.training_words(copies, 1000).collect()}
+    assert counts["en", "copied"] == 1 and sum(n for (lang, _), n in counts.items() if lang == "de") == 12 * len({t for lang, t in rows if lang == "de"})
+    assert {r.lang: r.n for r in language_id.training_words(copies, 2).groupBy("lang").agg(F.sum("n").alias("n")).collect()}["fr"] == 24
     none = language_id.fit_languages(labelled.where("false"), language_id.vocabulary_pieces(MODEL))
     assert {r.lang_pred for r in language_id.identify_languages(documents(spark, texts), none).collect()} == {"und"}
 
