@@ -12,19 +12,19 @@ verified word by word.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from downledger.llm.texts import keep_texts, with_text_columns
+from downledger.llm.texts import keep_texts, spooled, with_text_columns
 
 WINDOW_WORDS = 10
-#: Items whose windows are held in memory at once; more items take further passes over each text.
-ITEMS_AT_ONCE = 20_000
+#: Words of the items whose windows are in memory at once; a larger benchmark takes further passes over the texts.
+WORDS_AT_ONCE = 1_000_000
 
 #: Words are runs of digits, letters a-z and anything beyond ASCII; A-Z are lower-cased.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -55,7 +55,7 @@ class WindowIndex:
             self.filed[window[at]].append((list(window), at, holders))
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
-        """Word ranges of all window occurrences in ``words``, and the items they belong to."""
+        """Word ranges that window occurrences cover in ``words``, and the items they belong to."""
         wanted = self.filed.keys() & set(words)
         spans, items = [], set()
         for i, word in enumerate(words) if wanted else ():
@@ -65,7 +65,18 @@ class WindowIndex:
                     if start >= 0 and words[start : start + len(window)] == window:
                         spans.append((start, start + len(window)))
                         items |= holders
-        return spans, items
+        return _merged(spans), items
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words as ``spans``, as ranges in order that do not overlap."""
+    apart: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if apart and start <= apart[-1][1]:
+            apart[-1] = apart[-1][0], max(apart[-1][1], stop)
+        else:
+            apart.append((start, stop))
+    return apart
 
 
 def word_frequencies(docs: DataFrame, wanted: set[bytes]) -> dict[bytes, int]:
@@ -82,12 +93,30 @@ def word_frequencies(docs: DataFrame, wanted: set[bytes]) -> dict[bytes, int]:
     return {bytes(row.word): row.n for row in counted.groupBy("word").agg(F.sum("n").alias("n")).toLocalIterator()}
 
 
-def benchmark_indexes(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> Iterator[WindowIndex]:
-    """Indexes over blocks of at most ``ITEMS_AT_ONCE`` items, which together hold every item."""
-    rows = benchmark.select("item_id", "text").toLocalIterator()
-    while block := [(row.item_id, row.text) for row in islice(rows, ITEMS_AT_ONCE)]:
-        vocabulary = {word for _, text in block for word in plain_words(text)}
-        yield WindowIndex(block, word_frequencies(docs, vocabulary), width)
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str | None]]]:
+    """All items in blocks of about ``WORDS_AT_ONCE`` words, at least one block; an item is never split."""
+    block, size = [], 0
+    for row in benchmark.select("item_id", "text").toLocalIterator():
+        words = len(plain_words(row.text))
+        if block and size + words > WORDS_AT_ONCE:
+            yield block
+            block, size = [], 0
+        block.append((row.item_id, row.text))
+        size += words
+    yield block
+
+
+def _passes(docs: DataFrame, benchmark: DataFrame, width: int, one_pass: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
+    """``one_pass`` applied to ``docs`` with the index of each block in turn.
+
+    The rows are stored between passes, so that a task never holds two indexes.
+    """
+    done = None
+    for block in _blocks(benchmark):
+        frequency = word_frequencies(docs, {word for _, text in block for word in plain_words(text)})
+        index = docs.sparkSession.sparkContext.broadcast(WindowIndex(block, frequency, width))
+        done = one_pass(docs if done is None else spooled(done), index)
+    return done
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -97,32 +126,41 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     an occurring window.  Null and empty texts have no words and hit nothing, on
     either side.  Columns named like an added one are replaced.
     """
-    shared = [docs.sparkSession.sparkContext.broadcast(index) for index in benchmark_indexes(docs, benchmark, width)]
-
-    def compute(texts):
-        n_words, n_hit, items = [], [], []
-        for text in texts:
-            words, spans, found = plain_words(text), [], set()
-            for index in shared:
-                more, owners = index.value.find(words)
-                spans += more
-                found |= owners
-            hit, end = 0, 0
-            for start, stop in sorted(spans):
-                hit += max(0, stop - max(start, end))
-                end = max(end, stop)
-            n_words.append(len(words))
-            n_hit.append(hit)
-            items.append(sorted(str(item) for item in found if item is not None))
-        return [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string()))]
-
-    return with_text_columns(docs, compute, StructType().add("n_words", "long").add("n_hit", "long").add("items", ArrayType(StringType())))
+    ranges = ArrayType(StructType().add("start", "long").add("stop", "long"))
+    added = StructType().add("n_words", "long").add("_ranges", ranges).add("_items", ArrayType(StringType()))
+    kinds = pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])), pa.list_(pa.string())
+
+    def one_pass(rows: DataFrame, index: Broadcast) -> DataFrame:
+        def compute(texts):
+            columns: tuple[list, list, list] = [], [], []
+            for words in map(plain_words, texts):
+                spans, items = index.value.find(words)
+                row = len(words), [{"start": a, "stop": b} for a, b in spans], [str(item) for item in items if item is not None]
+                for column, value in zip(columns, row, strict=True):
+                    column.append(value)
+            return [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
+
+        found = with_text_columns(rows, compute, added)
+        return found.withColumns({"_hit": F.concat("_hit", "_ranges"), "items": F.concat("items", "_items")}).drop("_ranges", "_items")
+
+    def count(done: Column, span: Column) -> Column:
+        fresh = F.greatest(F.lit(0), span["stop"] - F.greatest(span["start"], done["end"]))
+        return F.struct((done["n"] + fresh).alias("n"), F.greatest(done["end"], span["stop"]).alias("end"))
+
+    start = docs.drop("n_hit").withColumns({"_hit": F.array().cast(ranges), "items": F.array().cast("array<string>")})
+    marked = _passes(start, benchmark, width, one_pass)
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
+    n_hit = F.aggregate(F.array_sort("_hit"), nothing, count, lambda done: done["n"])
+    return marked.withColumns({"n_hit": n_hit, "items": F.array_sort(F.array_distinct("items"))}).drop("_hit")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window, with all their columns."""
-    shared = [docs.sparkSession.sparkContext.broadcast(index) for index in benchmark_indexes(docs, benchmark, width)]
-    return keep_texts(docs, lambda texts: [not any(index.value.find(plain_words(text))[0] for index in shared) for text in texts])
+
+    def one_pass(rows: DataFrame, index: Broadcast) -> DataFrame:
+        return keep_texts(rows, lambda texts: [not index.value.find(plain_words(text))[0] for text in texts])
+
+    return _passes(docs, benchmark, width, one_pass)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
