@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from downledger.operators.dims import terminal_directory
 from downledger.operators.features import terminal_months
+from downledger.params import RunParams
 from downledger.plans import close, estimates, insights
 from downledger.sources.tables import Tables
 
@@ -235,7 +236,9 @@ def test_duration_forecast_beats_the_median_on_held_out_months(spark, sf):
     mae = (held["predicted_hours"] - held["actual_hours"]).abs().mean()
     assert mae == pytest.approx(out["holdout_mae"].iloc[0], rel=1e-9)
     assert out["holdout_mae"].iloc[0] < out["baseline_mae"].iloc[0]
-    assert len(out) == close.outages_df(Tables(spark, sf)).count()
+    down = close.outages_df(Tables(spark, sf), RunParams(min_hours=0)).where("start_ts < end_ts")
+    assert len(out) == down.count() > close.outages_df(Tables(spark, sf)).count()
+    assert held["actual_hours"].min() < 3
 
 
 @pytest.mark.parametrize(

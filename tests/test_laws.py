@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from downledger.params import RunParams
 from downledger.plans import audits, close, reports, streams
 from downledger.sources.tables import Tables
 
@@ -115,6 +116,15 @@ def test_steady_state_is_stationary(spark, sf):
         assert (g.probability >= -1e-12).all()
 
 
+def test_steady_state_does_not_depend_on_bucket_sizes(spark, sf):
+    whole, cut = (
+        audits.status_steady_state(spark, sf, RunParams(rows_per_bucket=rows)).toPandas().set_index(["profile_name", "status"]).sort_index()
+        for rows in (2_000_000, 50)
+    )
+    assert whole.index.equals(cut.index)
+    assert (whole - cut).abs().to_numpy().max() < 1e-9
+
+
 def test_approximate_answers_within_bounds(spark, sf):
     r = Tables(spark, sf).readings.toPandas()
     down = r[r.final_status > 90]
@@ -264,7 +274,6 @@ def test_ingest_conserves_rows(spark, sf):
 def test_bucket_size_does_not_change_outages_or_intervals(spark, data_root, folder):
     """Sized time buckets split busy terminals into window partitions; the split must not show."""
     from downledger.operators import states as S
-    from downledger.params import RunParams
 
     t = Tables(spark, os.path.join(data_root, folder))
     tiny = RunParams(rows_per_bucket=50)
