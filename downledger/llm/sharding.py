@@ -5,7 +5,7 @@ the id), so copies of a text lie beside each other.  The boundaries between the
 shards are found without sorting: each round counts the exact bytes below
 candidate boundaries, which are key prefixes, and looks closer only where a
 boundary is still too far from its target.  When all are close enough, every
-row's shard follows from its key, and the rows are exchanged once.
+row's shard follows from its key, and the whole rows are exchanged once.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ SHARDS = 24
 TOLERANCE = 0.005
 #: Key digits added per round: 16 ** 3 candidate boundaries in each open interval.
 _DIGITS = 3
-#: Rows numbered together within a shard, about.
-_ROWS_PER_CELL = 500_000
+#: Bytes of text numbered together within a shard, about.
+_BYTES_PER_CELL = 64_000_000
 
 
 def _hex(value: Column) -> Column:
@@ -69,32 +69,38 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -
     return [splitters.get(i, "g") for i in range(1, shards)]
 
 
+def _size() -> Column:
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(8)).cast("long")
+
+
 def shard_by_size(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
+    """``docs`` dealt out to shards: all columns of every row plus ``size, text_crc32, shard, slot``.
 
     ``size`` is the text's UTF-8 length plus eight bytes for the id; a null text
     has no bytes and the checksum of an empty one.  ``slot`` numbers the rows of
-    a shard from 0 without gaps.  Repeated rows get slots of their own.  Rows are
-    numbered in small cells of the id's hash, so neither a shard nor a text with
-    very many copies has to pass through one task.
+    a shard from 0 without gaps.  Repeated rows get slots of their own.  Columns
+    named like an added one are replaced.
+
+    Whole rows are exchanged once and stored; sizes, checksums and slots are
+    those of the stored rows.  Rows travel and are numbered in small cells of
+    their key's hash, so neither a shard nor a text with very many copies has to
+    pass through one task.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    keys = spooled(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.concat(_hex(F.xxhash64(text)), _hex(F.xxhash64("doc_id"))).alias("key"),
-        )
-    )
+    docs = docs.drop("size", "text_crc32", "shard", "slot")
+    key = F.concat(_hex(F.xxhash64(F.coalesce("text", F.lit("")))), _hex(F.xxhash64("doc_id")))
+    keys = spooled(docs.select(key.alias("key"), _size().alias("size")))
     splitters = find_splitters(keys, shards, tolerance)
+    n_cells = max(64, (keys.agg(F.sum("size")).first()[0] or 0) // shards // _BYTES_PER_CELL)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
     shard = sum((F.col("key") >= splitter).cast("int") for splitter in splitters) if splitters else F.lit(0)
-    n_cells = max(16, keys.count() // shards // _ROWS_PER_CELL)
-    placed = keys.select("doc_id", "size", "text_crc32", shard.alias("shard"), F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(n_cells)).alias("cell"))
+    placed = keyed.select("row", "key", shard.alias("shard"), F.pmod(F.xxhash64("key"), F.lit(n_cells)).alias("cell"))
+    place = F.row_number().over(W.partitionBy("shard", "cell").orderBy("key")) - 1
+    dealt = spooled(placed.withColumn("place", place).drop("key"))
     before = W.partitionBy("shard").orderBy("cell").rowsBetween(W.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "cell").count().select("shard", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    numbered = placed.withColumn("place", F.row_number().over(W.partitionBy("shard", "cell").orderBy("doc_id", "text_crc32")) - 1)
-    return numbered.join(starts, ["shard", "cell"]).select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    starts = dealt.groupBy("shard", "cell").count().select("shard", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    slotted = dealt.join(F.broadcast(starts), ["shard", "cell"]).select("row.*", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return slotted.select(*docs.columns, _size().alias("size"), checksum.alias("text_crc32"), "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ def test_shards_are_even_and_slots_gapless(spark):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_shards_hold_whole_rows(spark):
+    docs = documents(spark, ["copied text"] * 40 + ODD_TEXTS).withColumn("shard", F.lit("clash")).withColumn("key", F.col("doc_id") * 2)
+    kept = ["doc_id", "text", "lang", "source", "score", "key"]
+    placed = sharding.shard_by_size(docs, shards=3)
+    assert placed.columns == [*kept, "size", "text_crc32", "shard", "slot"]
+    assert Counter(placed.select(kept).collect()) == Counter(docs.select(kept).collect())
+
+
 def test_few_or_no_rows(spark):
     assert sharding.shard_by_size(nothing(spark)).count() == 0
     one = sharding.shard_by_size(documents(spark, ["only"], extra=False)).collect()
