@@ -131,6 +131,17 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return met.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
 
 
+def _linked(docs: DataFrame, width: int, distance: int) -> DataFrame:
+    """``docs`` without ``text``, plus ``fingerprint``, ``component`` (one value per group) and ``component_id`` (its smallest id)."""
+    prints = spooled(fingerprints(docs, width).drop("text"))
+    heads = spooled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("head")))
+    components = linked_components(near_links(heads.select("fingerprint"), distance))
+    rooted = heads.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = rooted.withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = rooted.groupBy("component").agg(F.min("head").alias("component_id"))
+    return prints.join(rooted.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -139,28 +150,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, distance:
     any comparison, so a text with very many copies costs one probe.  Null and
     empty texts share the fingerprint zero and are linked like any other.
     """
-    prints = spooled(fingerprints(docs.select("doc_id", "text"), width).drop("text"))
-    heads = spooled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("head")))
-    components = linked_components(near_links(heads.select("fingerprint"), distance))
-    rooted = heads.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = rooted.groupBy("component").agg(F.min("head").alias("component_id"))
-    return prints.join(rooted.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _linked(docs.select("doc_id", "text"), width, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row of each near-duplicate group of ``docs``, the one with the smallest id, with all its columns.
+    """One row of each near-duplicate group of ``docs``, one with the smallest id, with all its columns.
 
-    Rows that repeat a kept id go too; rows without an id stay.
+    Rows are told apart by id and text, so different texts that share an id are
+    each judged in their own group.  Rows without an id stay.
     """
-    groups = near_duplicate_groups(docs, width, distance)
-    surplus = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.join(repeated.select("doc_id"), "doc_id", "left_anti").select(docs.columns).union(again)
+    row = ["doc_id", "_text_hash"]
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    linked = _linked(hashed.select(*row, "text"), width, distance)
+    kept = hashed.join(linked.where("doc_id != component_id").select(row).distinct(), row, "left_anti")
+    heads = linked.where("doc_id = component_id")
+    several = heads.groupBy("component").agg(F.min("doc_id").alias("doc_id"), F.min("_text_hash").alias("_text_hash"), F.count("*").alias("n")).where("n > 1")
+    if several.isEmpty():
+        return kept.select(docs.columns)
+    rivals = heads.join(several.select("component"), "component", "left_semi").select(row).distinct()
+    chosen = kept.join(several.select(row), row, "left_semi").dropDuplicates(row)
+    return kept.join(rivals, row, "left_anti").select(docs.columns).union(chosen.select(docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,15 @@ def test_groups_equal_brute_force(spark):
     assert simhash_dedup.drop_near_duplicates(nothing(spark)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_in_their_own_groups(spark):
+    pick = random.Random(3)
+    a, b, c, d = (" ".join(f"w{pick.randint(0, 500)}" for _ in range(50)) for _ in range(4))
+    # id 2 is surplus with text a and heads the group of b; id 5 heads the groups of c and d, and one row comes twice
+    rows = [(1, a), (2, a), (2, b), (3, b), (5, c), (5, d), (5, d), (6, c), (None, a)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (5, c), (5, d), (None, a)])
+
+
 def test_every_plan_finds_all_links(spark):
     pick = random.Random(8)
     center = [pick.getrandbits(64) for _ in range(30)]
