@@ -29,7 +29,8 @@ from downledger.llm.texts import id_hash, with_text_columns
 #: Different texts per language that the models are fitted on, taken in hash order.
 TRAINING_DOCS = 600
 ROUNDS = 3
-_LONGEST_WORD = 63
+#: Characters of a word that are learned from together; longer words are cut into stretches.
+_STRETCH = 63
 UNKNOWN = "und"
 _FLOOR = 1e-9
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -107,17 +108,20 @@ def forward(lattice: list, weights: np.ndarray) -> tuple[list[np.ndarray], np.nd
 def expected_counts(lattice: list, weights: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Expected number of each piece in words of one language that occur ``times`` times (words of up to 64 characters)."""
     n, size = lattice[0][1].shape
+    # all segmentations of a word cover the same characters, so a factor per character changes no share but keeps long words in range
+    lift = np.exp(-forward(lattice, weights[:, None])[1][:, 0] / size) if size > 32 else np.ones(n)
+    lifts = {length: lift**length for length, _ in lattice}
     ahead, behind = np.zeros((size + 1, n)), np.zeros((size + 1, n))
     ahead[0] = behind[size] = 1
     for end in range(1, size + 1):
-        ahead[end] = sum(ahead[end - length] * weights[ids[:, end - length]] for length, ids in lattice if length <= end)
+        ahead[end] = sum(ahead[end - length] * weights[ids[:, end - length]] * lifts[length] for length, ids in lattice if length <= end)
     for start in range(size - 1, -1, -1):
-        behind[start] = sum(behind[start + length] * weights[ids[:, start]] for length, ids in lattice if start + length <= size)
+        behind[start] = sum(behind[start + length] * weights[ids[:, start]] * lifts[length] for length, ids in lattice if start + length <= size)
     share = times / np.maximum(ahead[size], 1e-300)
     counts = np.zeros(len(weights))
     for length, ids in lattice:
         for start in range(size - length + 1):
-            mass = ahead[start] * weights[ids[:, start]] * behind[start + length] * share
+            mass = ahead[start] * weights[ids[:, start]] * lifts[length] * behind[start + length] * share
             counts += np.bincount(ids[:, start] % len(weights), mass, len(weights))
     return counts
 
@@ -160,31 +164,35 @@ class LanguageModel:
 
 
 def training_words(labelled: DataFrame, docs_per_language: int) -> DataFrame:
-    """``lang, word, n``: word counts of at most ``docs_per_language`` different texts of each language.
+    """``lang, word, starts, n``: word counts of at most ``docs_per_language`` different texts of each language.
 
     Texts are taken in the order of their hash and each once, so copies crowd
     nothing out.  Only languages and hashes are shuffled to choose them, and each
-    task passes on at most ``docs_per_language`` hashes of a language.
+    task passes on at most ``docs_per_language`` hashes of a language.  A run of
+    more than 63 characters, as in languages written without spaces, is cut into
+    stretches; ``starts`` is false for those after its first.
     """
     usable = labelled.select("lang", "text", F.xxhash64("text").alias("key")).where("lang is not null and trim(text) != ''")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     chosen = usable.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
     texts = usable.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
-    words = texts.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where(f"length(word) between 1 and {_LONGEST_WORD}")
-    return words.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    stretches = F.regexp_extract_all(F.concat(F.lit(" "), F.lower("text")), F.lit(rf"\s?\S{{1,{_STRETCH}}}"), F.lit(0))
+    found = texts.select("lang", F.explode(stretches).alias("found"))
+    words = found.select("lang", F.regexp_replace("found", r"^\s", "").alias("word"), F.col("found").rlike(r"^\s").alias("starts"))
+    return words.groupBy("lang", "word", "starts").agg(F.count("*").alias("n"))
 
 
 def fit_languages(labelled: DataFrame, pieces: list[str], docs_per_language: int = TRAINING_DOCS, rounds: int = ROUNDS) -> LanguageModel:
     """Fit the piece models on ``text`` and ``lang`` of ``labelled``.
 
     At most ``docs_per_language`` different texts of each language are used; their
-    word counts are gathered by Spark (words of up to 63 characters).  Rows
+    word counts are gathered by Spark (long words in stretches).  Rows
     without text or language are ignored; without any other rows the model
     knows no language.
     """
-    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    counts: dict[str, Counter[str]] = defaultdict(Counter)
     for row in training_words(labelled, docs_per_language).toLocalIterator():
-        counts[row.lang]["▁" + row.word] = row.n
+        counts[row.lang]["▁" * row.starts + row.word] += row.n
     vocabulary, languages, models = PieceVocabulary(pieces), sorted(counts), []
     for lang in languages:
         known = counts[lang]

@@ -71,6 +71,25 @@ def test_held_out_languages(spark):
     assert {r.lang_pred for r in language_id.identify_languages(documents(spark, texts), none).collect()} == {"und"}
 
 
+def test_languages_without_spaces_are_learned(spark):
+    pick = random.Random(2)
+    # made-up strings of characters, not real sentences
+    letters = {"ja": "のはをにがでともかられ日本人大", "zh": "的是不了在有我他这中国人大们"}
+    rows = [(lang, "".join(pick.choices(chars, k=200))) for lang, chars in letters.items() for _ in range(20)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    words = language_id.training_words(labelled, 1000).collect()
+    assert sum(len(r.word) * r.n for r in words) == 200 * len(rows) and sum(r.n for r in words if r.starts) == len(rows)
+    model = language_id.fit_languages(labelled, language_id.vocabulary_pieces(MODEL))
+    assert model.languages == ["ja", "zh"]
+    assert model.score(["".join(pick.choices(letters[lang], k=150)) for lang in model.languages])[0] == ["ja", "zh"]
+
+
+def test_expected_counts_cover_every_character_of_improbable_words():
+    vocabulary = language_id.PieceVocabulary(["a", "b", "ab"])
+    counts = language_id.expected_counts(vocabulary.lattice(["ab" * 32]), np.array([1e-9, 1e-9, 1e-16, 1e-9, 0]), np.array([3.0]))
+    assert counts @ [1, 1, 2, 1, 0] == pytest.approx(3 * 64)
+
+
 def test_forward_recursion_is_exact():
     model = lm_scoring.HiddenMarkovModel.initial(4, states=2, seed=3)
     texts = [np.array(t) for t in ([0, 1, 3], [2], [1, 1, 0, 2, 3])]
