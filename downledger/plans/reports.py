@@ -31,6 +31,7 @@ from downledger.plans.close import (
     penalty_df,
     penalty_exact_df,
 )
+from downledger.session import cut_lineage
 from downledger.sources import sinks
 from downledger.sources.tables import Tables
 
@@ -60,10 +61,10 @@ def penalty_backfill(spark: SparkSession, data_dir: str, params: RunParams = DEF
     Writes one partition per month of the backfill table; every month of the
     range is replaced (an empty month is cleared), other months are untouched.
     """
-    rows = backfill_df(Tables(spark, data_dir), params).withColumn("month_key", label_month_key(F.col("month_label")))
+    rows = cut_lineage(backfill_df(Tables(spark, data_dir), params).withColumn("month_key", label_month_key(F.col("month_label"))))
     keys = [y * 100 + m for _, y, m in month_grid(BACKFILL_FIRST, BACKFILL_LAST)]
     sinks.replace_partitions(rows, BACKFILL_TABLE, "month_key", keys, BACKFILL_DDL)
-    return spark.table(BACKFILL_TABLE).where(F.col("month_key").isin(keys)).select(*PENALTY_COLUMNS)
+    return rows.select(*PENALTY_COLUMNS)
 
 
 def penalty_reconciliation(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:

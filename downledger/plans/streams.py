@@ -57,6 +57,17 @@ def _reason():
     )
 
 
+def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable readings with their day, and unusable ones with a reason."""
+    good = readings.where(_usable()).withColumn("reading_day", F.to_date("reading_ts"))
+    return good, readings.where(~_usable()).withColumn("reason", _reason())
+
+
+def store_readings(good: DataFrame) -> None:
+    """Replace the stored days that ``good`` has readings of."""
+    sinks.write_partitions(good, READING_TABLE, "reading_day", READING_DDL)
+
+
 def ingest_status_log(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Load the monitoring log with its schema into a table partitioned by reading day.
 
@@ -66,11 +77,9 @@ def ingest_status_log(spark: SparkSession, data_dir: str, params: RunParams = DE
     other stored days stay.  Returns the rows of this load.  Rows are gathered by
     day before the write, large days over several tasks, to avoid small files.
     """
-    r = Tables(spark, data_dir).readings
-    good = r.where(_usable()).withColumn("reading_day", F.to_date("reading_ts"))
-    bad = r.where(~_usable()).withColumn("reason", _reason())
+    good, bad = split_readings(Tables(spark, data_dir).readings)
     sinks.replace_table(bad, READING_QUARANTINE_TABLE)
-    sinks.write_partitions(good.hint("rebalance", "reading_day"), READING_TABLE, "reading_day", READING_DDL.replace(", reading_day date", "") + ", reading_day date")
+    store_readings(good.hint("rebalance", "reading_day"))
     return good.select("terminal_id", "reading_ts", "final_status", "logged_at", "reading_day")
 
 

@@ -1,6 +1,7 @@
 """Table sinks of the monthly close.
 
-Staging tables are replaced whole on every run; the monthly fact and penalty
+Staging tables are replaced whole on every run, by a new version of their own (see
+``versions``), so rows returned by an earlier run stay readable; the monthly fact and penalty
 tables are partitioned by ``month_key`` (``100 * year + month``) and a run
 replaces only its own months.  A month whose new result is empty, or that is
 purged, is overwritten with no rows.  All files are written and replaced by
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from downledger.sources.versions import publish, read_version
+
 
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -34,10 +37,20 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace table ``name`` with the rows of ``df`` (an empty result leaves it empty)."""
+    """Replace table ``name`` with the rows of ``df`` (an empty result leaves it empty).
+
+    The rows become the table's next version, to which the catalog is pointed once
+    they are all written.  Returns the rows of this version, whatever later runs write.
+    """
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name)).saveAsTable(name)
-    return spark.table(name)
+    path = publish(df, table_location(spark, name))
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {_q(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:  # tables have explicit locations, so dropping one leaves its files
+        spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    return read_version(spark, path, df.schema)
 
 
 def ensure_partitioned_table(spark: SparkSession, name: str, schema_ddl: str, partition_col: str) -> None:
