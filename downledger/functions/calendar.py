@@ -82,12 +82,29 @@ def lit_ts(value: dt.datetime | str) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``."""
-    return F.timestamp_diff("SECOND", lit_ts(_NTZ_EPOCH), ts)
+    return seconds_between(lit_ts(_NTZ_EPOCH), ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier).
+
+    Both are wall-clock times.  ``timestamp_diff`` would read them in the session's
+    time zone and be an hour off across a change of its clocks.
+    """
+    return _whole_minutes(end - start) * 60 + _part("SECOND", end - start).cast("long")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``, as ``seconds_between``."""
+    return _whole_minutes(end - start) * 60_000_000 + (_part("SECOND", end - start) * 1_000_000).cast("long")
+
+
+def _part(unit: str, length: Column) -> Column:
+    return F.extract(F.lit(unit), length)
+
+
+def _whole_minutes(length: Column) -> Column:
+    return (_part("DAY", length).cast("long") * 24 + _part("HOUR", length)) * 60 + _part("MINUTE", length)
 
 
 def from_epoch_seconds(secs: Column) -> Column:

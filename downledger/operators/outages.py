@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downledger.functions.calendar import lit_ts, persian_text
+from downledger.functions.calendar import lit_ts, persian_text, seconds_between
 from downledger.functions.codes import terminal_code
+from downledger.functions.hours import hours_decimal
 from downledger.operators.dims import terminal_directory
 from downledger.operators.states import seeded_status_log, status_change_points, status_intervals
 from downledger.params import RunParams
@@ -46,6 +47,11 @@ def outage_report(
     log = seeded_status_log(readings.filter(F.col("reading_ts") <= lit_ts(params.as_of)), params)
     changes = status_change_points(log, params, keep_first=keep_first)
     down = down_intervals(status_intervals(changes, params), params)
+    return described_outages(down, terminals, profiles)
+
+
+def described_outages(down: DataFrame, terminals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Outages (``terminal_id, start_ts, end_ts, end_status``) with terminal details, Persian times and length."""
     directory = terminal_directory(terminals, profiles).select("terminal_id", "serial", "profile_name")
     return down.join(directory, on="terminal_id", how="inner").select(
         "terminal_id",
@@ -56,7 +62,7 @@ def outage_report(
         "end_ts",
         persian_text(F.col("end_ts")).alias("end_persian"),
         "end_status",
-        "hours",
+        hours_decimal(seconds_between(F.col("start_ts"), F.col("end_ts"))).alias("hours"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from downledger.functions.calendar import lit_ts, seconds_between
+from downledger.functions.calendar import epoch_seconds, from_epoch_seconds, lit_ts, seconds_between
 from downledger.functions.codes import collapse_status, terminal_code
 from downledger.functions.hours import hours_double
 from downledger.operators import outages as O
@@ -25,15 +25,8 @@ from downledger.params import RunParams
 from downledger.plans.close import DEFAULT, outages_df
 from downledger.sources import sinks
 from downledger.sources.tables import STATUS_READING, Tables
-from downledger.streaming.io import (
-    read_output,
-    read_stream,
-    read_table,
-    run_to_end,
-    stream_paths,
-    terminal_bucket,
-    upsert_buckets,
-)
+from downledger.streaming.io import MergedTable, read_output, read_stream, run_to_end, stream_paths, terminal_bucket
+from downledger.streaming.outages import CHANGES, from_micros, outage_changes
 
 READING_TABLE = "dl_status_reading"
 READING_QUARANTINE_TABLE = "dl_status_reading_quarantine"
@@ -100,46 +93,24 @@ def stream_status_ingest(spark: SparkSession, data_dir: str, params: RunParams =
     return read_output(spark, out, READINGS_OUT)
 
 
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("terminal_id", T.LongType()),
-        T.StructField("reading_ts", T.TimestampNTZType()),
-        T.StructField("final_status", T.IntegerType()),
-        T.StructField("logged_at", T.TimestampNTZType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+LATEST = "terminal_id long, reading_ts timestamp_ntz, final_status int, logged_at timestamp_ntz"
 
 
 def _latest_per_terminal(df: DataFrame) -> DataFrame:
     best = df.groupBy("terminal_id").agg(F.max(F.struct("reading_ts", "logged_at", "final_status")).alias("b"))
-    return best.select(
-        "terminal_id",
-        F.col("b.reading_ts").alias("reading_ts"),
-        F.col("b.final_status").alias("final_status"),
-        F.col("b.logged_at").alias("logged_at"),
-        terminal_bucket().alias("bucket"),
-    )
+    return best.select("terminal_id", "b.reading_ts", "b.final_status", "b.logged_at")
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Each terminal's latest reading by event time, upserted batch by batch.
 
-    Each batch is reduced to one row per terminal, and only the terminal buckets
-    it touches are rebuilt as the maximum of stored and new rows.  The maximum
-    is idempotent, so a replayed batch leaves the table unchanged.
+    Each batch adds its latest row per terminal; the latest of them is the table's.
     """
     ckpt, out = stream_paths(spark, "stream_latest_status", data_dir)
     src = read_stream(spark, data_dir, "status_reading").where(F.col("terminal_id").isNotNull() & F.col("reading_ts").isNotNull())
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _latest_per_terminal(batch)
-        touched = fresh.select("bucket").distinct()
-        upsert_buckets(spark, out, LATEST_SCHEMA, touched, lambda cur: _latest_per_terminal(cur.drop("bucket").unionByName(fresh.drop("bucket"))))
-
-    run_to_end(src.writeStream.foreachBatch(merge), ckpt)
-    table = read_table(spark, out, LATEST_SCHEMA)
-    return table.select(
+    table = MergedTable(spark, out, LATEST, _latest_per_terminal)
+    run_to_end(src.writeStream.foreachBatch(lambda batch, batch_id: table.add(_latest_per_terminal(batch), batch_id)), ckpt)
+    return table.compact().select(
         "terminal_id",
         "reading_ts",
         "final_status",
@@ -150,22 +121,6 @@ def stream_latest_status(spark: SparkSession, data_dir: str, params: RunParams =
 
 LOG_SCHEMA = T.StructType(list(STATUS_READING.fields) + [T.StructField("bucket", T.IntegerType())])
 
-OUTAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("terminal_id", T.LongType()),
-        T.StructField("serial", T.StringType()),
-        T.StructField("profile_name", T.StringType()),
-        T.StructField("start_ts", T.TimestampNTZType()),
-        T.StructField("start_persian", T.StringType()),
-        T.StructField("end_ts", T.TimestampNTZType()),
-        T.StructField("end_persian", T.StringType()),
-        T.StructField("end_status", T.IntegerType()),
-        T.StructField("hours", T.DecimalType(38, 13)),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-
 def _append_log(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: int) -> DataFrame:
     """Store a batch of readings in the bucketed log, idempotently per batch id."""
     rows = batch.withColumn("bucket", terminal_bucket()).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -178,48 +133,56 @@ def _stored_log(spark: SparkSession, log_path: str, touched: DataFrame) -> DataF
     return read_output(spark, log_path, schema).join(touched, on="bucket", how="left_semi").drop("batch_id")
 
 
-def stream_outage_detection(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, max_late_hours: int = 24) -> DataFrame:
+def _last_change(df: DataFrame) -> DataFrame:
+    """The row of the latest batch for each outage."""
+    last = df.groupBy("terminal_id", "start_us").agg(F.max(F.struct("changed_in", "end_us", "end_status")).alias("c"))
+    return last.select("terminal_id", "start_us", "c.end_us", "c.end_status", "c.changed_in")
+
+
+def _streamed_outages(changes: DataFrame) -> DataFrame:
+    """``terminal_id, start_ts, end_ts, end_status`` of the outages that still stand."""
+    start, end = from_micros(F.col("start_us")), from_micros(F.col("end_us"))
+    return changes.where("end_us is not null").select("terminal_id", start.alias("start_ts"), end.alias("end_ts"), "end_status")
+
+
+def _outage_table(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, out, CHANGES + ", changed_in long", _last_change)
+
+
+def stream_outage_detection(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, max_late_hours: int = 24, max_files: int | None = None
+) -> DataFrame:
     """Qualifying outages maintained from the stream, ignoring readings over a day late.
 
-    Every batch stores its accepted readings in a log partitioned by terminal
-    bucket, then recomputes the outage rows of the touched buckets from their
-    whole stored log and overwrites just those buckets.  An open outage is
-    rewritten with its new end once a later batch closes it.
+    Each terminal's open state and recent readings live in Spark's keyed state, so a
+    batch costs in proportion to its own rows.  It adds the outages that it opened,
+    closed, changed or withdrew; an outage's latest row counts.
     """
     ckpt, out = stream_paths(spark, "stream_outage_detection", data_dir)
-    log_path = out + "_log"
+    src = read_stream(spark, data_dir, "status_reading", max_files).where(F.col("terminal_id").isNotNull() & F.col("reading_ts").isNotNull())
+    table = _outage_table(spark, out)
+
+    def add(changes: DataFrame, batch_id: int) -> None:
+        table.add(changes.withColumn("changed_in", F.lit(batch_id).cast("long")), batch_id)
+
+    run_to_end(outage_changes(src, params, max_late_hours).writeStream.outputMode("update").foreachBatch(add), ckpt)
     t = Tables(spark, data_dir)
-    accept = F.col("logged_at") <= F.timestamp_add("SECOND", F.lit(max_late_hours * 3600), F.col("reading_ts"))
-    src = read_stream(spark, data_dir, "status_reading").where(
-        F.col("terminal_id").isNotNull() & F.col("reading_ts").isNotNull() & F.coalesce(accept, F.lit(False))
-    )
+    return O.described_outages(_streamed_outages(table.compact()), t.terminals, t.profiles)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        touched = _append_log(spark, batch, log_path, batch_id)
-        readings = _stored_log(spark, log_path, touched).drop("bucket")
-        outages = O.outage_report(readings, t.terminals, t.profiles, params).withColumn("bucket", terminal_bucket())
-        upsert_buckets(spark, out, OUTAGE_SCHEMA, touched, lambda cur: outages)
 
-    run_to_end(src.writeStream.foreachBatch(step), ckpt)
-    return read_table(spark, out, OUTAGE_SCHEMA).drop("bucket")
+LAST_STATE = "terminal_id long, start_ts timestamp_ntz, status int, last_reading_ts timestamp_ntz, changed_in long"
 
 
-LAST_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("terminal_id", T.LongType()),
-        T.StructField("start_ts", T.TimestampNTZType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("last_reading_ts", T.TimestampNTZType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+def _last_state(df: DataFrame) -> DataFrame:
+    last = df.groupBy("terminal_id").agg(F.max(F.struct("changed_in", "start_ts", "status", "last_reading_ts")).alias("s"))
+    return last.select("terminal_id", "s.start_ts", "s.status", "s.last_reading_ts", "s.changed_in")
 
 
 def stream_open_outages(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Terminals currently down for at least ``min_hours`` at the stream clock.
 
     Per batch, the last state of every touched terminal (its latest change point)
-    is recomputed from the stored log and kept in a bucketed table, together
+    is recomputed from the stored log and added to a table, together
     with the terminal's latest reading time.  The stream clock is the greatest
     reading time stored; the live list is read from the last states at that
     clock, so a terminal drops out as soon as a change point ends its outage.
@@ -227,6 +190,7 @@ def stream_open_outages(spark: SparkSession, data_dir: str, params: RunParams =
     ckpt, out = stream_paths(spark, "stream_open_outages", data_dir)
     log_path = out + "_log"
     src = read_stream(spark, data_dir, "status_reading").where(F.col("terminal_id").isNotNull() & F.col("reading_ts").isNotNull())
+    table = MergedTable(spark, out, LAST_STATE, _last_state)
     far = params.with_(as_of=dt.datetime(9999, 12, 31))
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -243,12 +207,12 @@ def stream_open_outages(spark: SparkSession, data_dir: str, params: RunParams =
             F.col("c.event_ts").alias("start_ts"),
             F.col("c.status").alias("status"),
             "last_reading_ts",
-            terminal_bucket().alias("bucket"),
+            F.lit(batch_id).cast("long").alias("changed_in"),
         )
-        upsert_buckets(spark, out, LAST_STATE_SCHEMA, touched, lambda cur: rows)
+        table.add(rows, batch_id)
 
     run_to_end(src.writeStream.foreachBatch(step), ckpt)
-    states = read_table(spark, out, LAST_STATE_SCHEMA)
+    states = table.compact()
     clock = states.agg(F.max("last_reading_ts").alias("clock"))
     t = Tables(spark, data_dir)
     d = terminal_directory(t.terminals, t.profiles).select("terminal_id", "serial", "profile_name")
@@ -267,85 +231,53 @@ def stream_open_outages(spark: SparkSession, data_dir: str, params: RunParams =
     )
 
 
-HOURLY_PARTIAL = T.StructType(
-    [
-        T.StructField("terminal_code", T.StringType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("amount", T.DecimalType(28, 2)),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+HOURLY = "terminal_code string, window_start timestamp_ntz, tx_count long, amount_total decimal(28,2)"
+
+
+def _hourly_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("terminal_code", "window_start").agg(
+        F.sum("tx_count").alias("tx_count"), F.sum("amount_total").cast("decimal(28,2)").alias("amount_total")
+    )
 
 
 def stream_hourly_transactions(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Hourly transaction count and amount per terminal code, late rows included.
 
-    Each batch appends its own per-window partial sums under its batch id
-    (rewritten identically if the batch is replayed); the table is the sum of
-    the partials, so late rows simply add to their window and nothing is dropped.
+    Hours are clock hours of ``tx_ts`` itself, whatever the session's time zone.
+    Each batch adds its own sums per hour, so late rows add to their hour.
     """
     ckpt, out = stream_paths(spark, "stream_hourly_transactions", data_dir)
-    src = read_stream(spark, data_dir, "acq_transaction")
     code = terminal_code(F.col("terminal"))
+    hour = from_epoch_seconds(F.floor(epoch_seconds(F.col("tx_ts")) / 3600) * 3600)
+    counted = F.lit(1).cast("long").alias("tx_count")
+    src = read_stream(spark, data_dir, "acq_transaction").where(code.isNotNull())
+    rows = src.select(code.alias("terminal_code"), hour.alias("window_start"), counted, F.col("amount").alias("amount_total"))
+    table = MergedTable(spark, out, HOURLY, _hourly_totals)
+    run_to_end(rows.writeStream.foreachBatch(lambda batch, batch_id: table.add(_hourly_totals(batch), batch_id)), ckpt)
+    return table.compact().select(
+        "terminal_code", "window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "tx_count", "amount_total"
+    )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.where(code.isNotNull())
-            .groupBy(code.alias("terminal_code"), F.date_trunc("hour", F.col("tx_ts")).cast("timestamp_ntz").alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
 
-    run_to_end(src.writeStream.foreachBatch(step), ckpt)
-    parts = read_output(spark, out, HOURLY_PARTIAL)
-    return parts.groupBy("terminal_code", "window_start").agg(
-        F.sum("n").alias("tx_count"), F.sum("amount").cast("decimal(28,2)").alias("amount_total")
-    ).select(
-        "terminal_code",
-        "window_start",
-        F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
-        "tx_count",
-        "amount_total",
-    )
+FIRST_READINGS = "terminal_id long, reading_ts timestamp_ntz, final_status int, first_logged_at timestamp_ntz, copies long"
 
 
-DEDUP_PARTIAL = T.StructType(
-    [
-        T.StructField("terminal_id", T.LongType()),
-        T.StructField("reading_ts", T.TimestampNTZType()),
-        T.StructField("final_status", T.IntegerType()),
-        T.StructField("first_logged_at", T.TimestampNTZType()),
-        T.StructField("copies", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+def _first_arrivals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("terminal_id", "reading_ts", "final_status").agg(
+        F.min("first_logged_at").alias("first_logged_at"), F.sum("copies").alias("copies")
+    )
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """One row per distinct reading with its first arrival and number of copies.
 
-    A NULL status is a value of its own (grouping treats NULLs as equal).  Each
-    batch writes its partial first-arrival and copy count under its batch id;
-    the table combines the partials with ``min`` and ``sum``.
+    A NULL status is a value of its own (grouping treats NULLs as equal).
     """
     ckpt, out = stream_paths(spark, "stream_reading_dedup", data_dir)
-    src = read_stream(spark, data_dir, "status_reading")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.groupBy("terminal_id", "reading_ts", "final_status")
-            .agg(F.min("logged_at").alias("first_logged_at"), F.count(F.lit(1)).alias("copies"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
-
-    run_to_end(src.writeStream.foreachBatch(step), ckpt)
-    parts = read_output(spark, out, DEDUP_PARTIAL)
-    return parts.groupBy("terminal_id", "reading_ts", "final_status").agg(
-        F.min("first_logged_at").alias("first_logged_at"), F.sum("copies").alias("copies")
-    )
+    src = read_stream(spark, data_dir, "status_reading").withColumnRenamed("logged_at", "first_logged_at").withColumn("copies", F.lit(1).cast("long"))
+    table = MergedTable(spark, out, FIRST_READINGS, _first_arrivals)
+    run_to_end(src.writeStream.foreachBatch(lambda batch, batch_id: table.add(_first_arrivals(batch), batch_id)), ckpt)
+    return table.compact()
 
 
 STAGED_TX = T.StructType(

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from downledger.session import checkpoint_root, cut_lineage
+from downledger.session import checkpoint_root
 from downledger.sources.tables import SCHEMAS, table_path
+from downledger.sources.versions import current, publish
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -28,7 +31,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
 
 def stream_id(name: str, data_dir: str) -> str:
     """A stable name for a stream over one source folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:10]
     return f"{name}_{digest}"
 
 
@@ -57,28 +61,43 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the ``bucket`` partitions that ``df`` has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+class MergedTable:
+    """A table that grows by the rows of each batch and is read merged.
 
-
-def upsert_buckets(spark: SparkSession, path: str, schema, touched: DataFrame, rebuild) -> None:
-    """Rebuild the ``bucket`` partitions listed in ``touched`` with ``rebuild(current)``.
-
-    ``current`` is the stored rows of those buckets.  The rebuilt rows are
-    checkpointed before the write so that the plan no longer reads the folder
-    it overwrites; a replay of the same batch rebuilds the same rows.  Each
-    touched bucket also gets a row without a terminal, so that a bucket whose
-    new result is empty is overwritten too; ``read_table`` leaves those rows out.
+    Every batch stores its own rows under its id, so a batch that is repeated after a
+    stop writes the same rows again and nothing stored earlier is touched.  ``merge``
+    turns rows of several batches into the table's rows and must give the same result
+    when its own output is merged again.  ``compact`` publishes the merged rows, so
+    that later readers take up only the batches since then.
     """
-    current = read_table(spark, path, schema).join(touched, on="bucket", how="left_semi")
-    rebuilt = cut_lineage(rebuild(current).unionByName(touched.select("bucket"), allowMissingColumns=True))
-    overwrite_buckets(rebuilt, path)
-
 
-def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of a table kept by ``upsert_buckets``."""
-    return read_output(spark, path, schema).where(F.col("terminal_id").isNotNull())
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.merge = spark, merge
+        self.batches, self.merged = f"{folder}/batches", f"{folder}/merged"
+        self.schema = T.StructType([*T.StructType.fromDDL(schema).fields, T.StructField("batch_id", T.LongType())])
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        rows.write.mode("overwrite").parquet(f"{self.batches}/batch_id={batch_id}")
+
+    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        """The last merged rows, and the rows of the batches since."""
+        merged = current(self.spark, self.merged, self.schema)
+        last = merged.agg(F.max("batch_id")).first()[0]
+        return merged, read_output(self.spark, self.batches, self.schema).where(F.col("batch_id") > (-1 if last is None else last))
+
+    def rows(self) -> DataFrame:
+        """The table as it stands."""
+        merged, later = self._stored()
+        return self.merge(merged.unionByName(later).drop("batch_id"))
+
+    def compact(self) -> DataFrame:
+        """Publish the merged rows of all batches so far, none of which may still be repeated; returns them."""
+        merged, later = self._stored()
+        last = later.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            publish(self.merge(merged.unionByName(later).drop("batch_id")).withColumn("batch_id", F.lit(last).cast("long")), self.merged)
+        return current(self.spark, self.merged, self.schema).drop("batch_id")
 
 
 def terminal_bucket(col: str = "terminal_id", buckets: int = 64):

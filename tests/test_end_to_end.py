@@ -46,3 +46,22 @@ def test_backfill_month_equals_single_close(spark):
     single = sorted(tuple(r) for r in close.penalty_df(t, PARAMS).collect())
     multi = sorted(tuple(r) for r in reports.backfill_df(t, PARAMS, "1401/3", "1401/5").collect() if r.month_label == "1401/4")
     assert single == multi
+
+
+def test_hours_do_not_depend_on_the_time_zone(spark):
+    """Clocks in Tehran went forward at midnight of 22 March 2022, inside this outage."""
+    d = dt.datetime
+    folder = write_folder(
+        {
+            "status_reading": readings(spark, [(1, d(2021, 3, 1), 0), (1, d(2022, 3, 21), 95), (1, d(2022, 3, 23, 6), 0)]),
+            "pos_terminal": terminals(spark, [(1, "T50001", "10.0.0.1", 1)]),
+            "terminal_profile": profiles(spark),
+        }
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tehran")
+    try:
+        (outage,) = close.outage_report(spark, folder, PARAMS).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (outage.start_ts, outage.end_ts, float(outage.hours)) == (d(2022, 3, 21), d(2022, 3, 23, 6), 54.0)
