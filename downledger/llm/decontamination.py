@@ -49,10 +49,12 @@ class WindowIndex:
         for item, text in items:
             for window in item_windows(text, width):
                 owners[window].add(item)
-        self.filed = defaultdict(list)
+        # by rarest word, then by its place and the window's length: few tables, whatever the number of windows
+        self.filed = defaultdict(lambda: defaultdict(dict))
         for window, holders in owners.items():
             at = min(range(len(window)), key=lambda i: (frequency.get(window[i], 0), window[i], i))
-            self.filed[window[at]].append((list(window), at, holders))
+            self.filed[window[at]][at, len(window)][window] = holders
+        self.filed = {word: dict(tables) for word, tables in self.filed.items()}
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Word ranges that window occurrences cover in ``words``, and the items they belong to."""
@@ -60,10 +62,11 @@ class WindowIndex:
         spans, items = [], set()
         for i, word in enumerate(words) if wanted else ():
             if word in wanted:
-                for window, at, holders in self.filed[word]:
+                for (at, length), windows in self.filed[word].items():
                     start = i - at
-                    if start >= 0 and words[start : start + len(window)] == window:
-                        spans.append((start, start + len(window)))
+                    holders = windows.get(tuple(words[start : start + length])) if start >= 0 else None
+                    if holders:
+                        spans.append((start, start + length))
                         items |= holders
         return _merged(spans), items
 

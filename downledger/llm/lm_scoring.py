@@ -4,9 +4,9 @@ Tokens are grouped into classes: each of the most frequent tokens is a class of
 its own, the others share classes by their last letters.  Latent states produce
 classes, and a class produces its tokens by their smoothed counts, so the model
 covers the whole vocabulary with few parameters.  Baum-Welch training sums the
-expected transitions and emissions over all partitions of the training texts,
-cut into windows; the score of a text is its exact likelihood, by the scaled
-forward recursion over all its tokens.
+expected transitions and emissions of whole training texts over all partitions; a
+text is worked on in windows side by side, which are joined exactly.  The score of a
+text is its exact likelihood, by the scaled forward recursion over all its tokens.
 
 Token counts cover all training texts.  Frequent tokens' counts travel to the
 tasks as a table of fixed size; the others are looked up by a join, whose keys
@@ -29,7 +29,9 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from downledger.llm.texts import ascii_words, id_hash, spooled, with_text_columns
 
-STATES, ROUNDS, WINDOW = 6, 4, 64
+STATES, ROUNDS = 6, 4
+#: Tokens worked on side by side; sets the speed only.
+WINDOW = 64
 #: Frequent tokens sent to the tasks, those of them that are classes of their own, and shared classes.
 LEXICON, OWN_CLASSES, SHARED_CLASSES = 200_000, 1000, 500
 SMOOTHING = 0.1
@@ -158,29 +160,74 @@ class HiddenMarkovModel:
         emit = np.random.default_rng(seed).exponential(1.0, (n_classes, states)) + 0.05
         return HiddenMarkovModel(np.full(states, 1 / states), 0.8 * np.eye(states) + 0.2 / states, emit / emit.sum(0))
 
-    def expected(self, windows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def expected(self, texts: list[np.ndarray], size: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions in whole ``texts``, whatever the ``size`` of the windows they are worked on in."""
+        windows, lengths, place = _windows(texts, size)
+        before, after = self._joints(windows, lengths, place)
+        starts, moves, emissions = np.zeros_like(self.start), np.zeros_like(self.move), np.zeros_like(self.emit)
+        for i in range(0, len(windows), 4096):
+            part = slice(i, i + 4096)
+            for total, found in zip((starts, moves, emissions), self._within(windows[part], lengths[part], place[part] == 0, before[part], after[part]), strict=True):
+                total += found
+        return starts, moves, emissions
+
+    def _joints(self, windows: np.ndarray, lengths: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the text before each window says about the state there, and what the text after it says about its last state.
+
+        The moves and emissions after a window's first token are multiplied up for
+        all windows at once; only these products are passed on from window to window.
+        """
+        before, after = np.zeros((len(windows), len(self.start))), np.ones((len(windows), len(self.start)))
+        joined = np.flatnonzero(place)
+        if not len(joined):
+            return before, after
+        several = np.union1d(joined, joined - 1)
+        products = np.empty((len(windows), *self.move.shape))
+        for i in range(0, len(several), 4096):
+            at = several[i : i + 4096]
+            product = np.tile(np.eye(len(self.start)), (len(at), 1, 1))
+            for t in range(1, windows.shape[1]):
+                further = (product @ self.move) * self.emit[windows[at, t]][:, None]
+                further /= further.sum((1, 2), keepdims=True)
+                product = np.where((t < lengths[at])[:, None, None], further, product)
+            products[at] = product
+        order = joined[np.argsort(place[joined], kind="stable")]
+        rounds = np.split(order, np.flatnonzero(np.diff(place[order])) + 1)
+        first = self.emit[windows[:, 0]]
+        for at in rounds:
+            last = at - 1
+            reach = np.where((place[last] == 0)[:, None], self.start, before[last] @ self.move) * first[last]
+            found = (reach[:, None] @ products[last])[:, 0]
+            before[at] = found / found.sum(1, keepdims=True)
+        for at in reversed(rounds):
+            found = (first[at] * (products[at] @ after[at][..., None])[..., 0]) @ self.move.T
+            after[at - 1] = found / found.sum(1, keepdims=True)
+        return before, after
+
+    def _within(self, windows: np.ndarray, lengths: np.ndarray, opening: np.ndarray, before: np.ndarray, after: np.ndarray):
         """Expected starts, moves and emissions in ``windows``, of which the first ``lengths`` classes count."""
         n, size = windows.shape
         real = np.arange(size) < lengths[:, None]
         seen = np.where(real[..., None], self.emit[windows], 1.0)
         ahead, scales = np.empty((size, n, len(self.start))), np.empty((size, n, 1))
         for t in range(size):
-            here = seen[:, t] * (self.start if t == 0 else ahead[t - 1] @ self.move)
+            reach = np.where(opening[:, None], self.start, before @ self.move) if t == 0 else ahead[t - 1] @ self.move
+            here = seen[:, t] * reach
             scales[t] = here.sum(1, keepdims=True)
             ahead[t] = here / scales[t]
-        starts, moves, emissions = None, np.zeros_like(self.move), np.zeros_like(self.emit)
-        behind = np.ones_like(ahead[0])
+        moves, emissions = np.zeros_like(self.move), np.zeros_like(self.emit)
+        behind = after / (ahead[-1] * after).sum(1, keepdims=True)
         for t in range(size - 1, -1, -1):
             state = ahead[t] * behind * real[:, t, None]
             for k in range(state.shape[1]):
                 emissions[:, k] += np.bincount(windows[:, t], state[:, k], len(self.emit))
+            later = seen[:, t] * behind / scales[t]
             if t:
-                later = seen[:, t] * behind / scales[t]
                 moves += self.move * ((ahead[t - 1] * real[:, t, None]).T @ later)
                 behind = later @ self.move.T
             else:
-                starts = state.sum(0)
-        return starts, moves, emissions
+                moves += self.move * (before.T @ later)  # nothing comes before an opening window
+        return state[opening].sum(0), moves, emissions
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log of each class sequence's probability; the texts advance together, longest first."""
@@ -201,12 +248,13 @@ class HiddenMarkovModel:
         return result
 
 
-def _windows(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [s[i : i + WINDOW] for s in sequences for i in range(0, len(s), WINDOW)]
-    lengths = np.array([len(part) for part in parts])
-    table = np.zeros((len(parts), WINDOW), np.int64)
-    table[np.arange(WINDOW) < lengths[:, None]] = np.concatenate(parts)
-    return table, lengths
+def _windows(texts: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' windows of ``size`` classes, how many of them count, and each window's place in its text."""
+    parts = [(text[i : i + size], i // size) for text in texts for i in range(0, len(text), size)]
+    lengths = np.array([len(part) for part, _ in parts])
+    table = np.zeros((len(parts), size), np.int64)
+    table[np.arange(size) < lengths[:, None]] = np.concatenate([part for part, _ in parts])
+    return table, lengths, np.array([place for _, place in parts])
 
 
 def train_model(sequences: DataFrame, n_classes: int, rounds: int = ROUNDS, states: int = STATES) -> HiddenMarkovModel:
@@ -223,10 +271,7 @@ def train_model(sequences: DataFrame, n_classes: int, rounds: int = ROUNDS, stat
             for batch in batches:
                 rows = batch.column(0).to_pylist()
                 for i in range(0, len(rows), 256):
-                    table, lengths = _windows([np.frombuffer(row, np.uint16) for row in rows[i : i + 256]])
-                    for k in range(0, len(table), 4096):
-                        starts, moves, emissions = shared.value.expected(table[k : k + 4096], lengths[k : k + 4096])
-                        total += np.vstack([starts, moves, emissions])
+                    total += np.vstack(shared.value.expected([np.frombuffer(row, np.uint16) for row in rows[i : i + 256]]))
             yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], names=["cell", "mass"])
 
         cells = sequences.select("classes").mapInArrow(expect, "cell int, mass double").groupBy("cell").agg(F.sum("mass").alias("mass")).toPandas()

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import cache
+from functools import cache, lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -33,6 +33,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 #: Cuts up to this length are remembered, this many at a time in each worker.
 _SHORT, _REMEMBERED = 48, 600_000
+#: Pairs of pieces whose compatibility is remembered in each worker.
+_PAIRS = 1 << 17
 
 
 class PieceCodec:
@@ -59,7 +61,7 @@ class PieceCodec:
         for piece in merged:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.compatible = cache(lambda left, right: self._merge(left + right) == ([left, right] if left else [right]))
+        self.compatible = lru_cache(_PAIRS)(lambda left, right: self._merge(left + right) == ([left, right] if left else [right]))
         self.known = _Encodings(self._encode_cut)
 
     def _merge(self, text: str) -> list[str]:

@@ -23,6 +23,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A host is rejected when its shrunk failure rate of any rule exceeds this.
 MAX_HOST_RATE = 0.5
+#: Documents that the prior weighs at least, so that one failure alone condemns no host.
+MIN_PRIOR = 2.0
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -57,32 +59,39 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 def host_verdicts(counted: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """``source, n_docs, host_rate, host_ok``: the worst shrunk failure rate of each host.
 
-    The prior of each rule has the mean ``m`` and precision ``s`` of the hosts'
-    failure rates (method of moments), so a host with ``k`` failures in ``n``
-    documents gets ``(k + m * s) / (n + s)``.  Where hosts agree completely, or
-    there is only one, the prior weighs one document.  A null source is a host
-    of its own.
+    The prior of each rule has the mean ``m`` of all documents and the spread of the
+    hosts' rates (method of moments), less the noise that hosts of their sizes would
+    show if all were alike.  With the prior's weight ``s``, a host with ``k`` failures
+    in ``n`` documents gets ``(k + m * s) / (n + s)``; hosts that differ by noise only
+    all get ``m``.  A null source is a host of its own.
     """
     fails = [F.sum(F.expr(f"cast({rule} as int)")).alias(name) for name, rule in HOST_RULES.items()]
     hosts = counted.groupBy("source").agg(F.count("*").alias("n_docs"), *fails)
-    moments = [
-        part
-        for name in HOST_RULES
-        for part in (
-            (F.sum(name) / F.sum("n_docs")).alias(f"{name}_mean"),
-            F.var_samp(F.col(name) / F.col("n_docs")).alias(f"{name}_var"),
-        )
-    ]
-    prior = hosts.agg(*moments).first()
+    sums = [part for name in HOST_RULES for part in (F.sum(name).alias(name), F.sum(F.col(name) ** 2 / F.col("n_docs")).alias(f"{name}_squares"))]
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") ** 2).alias("docs_squares"), *sums).first()
     rates = []
     for name in HOST_RULES:
-        mean, variance = prior[f"{name}_mean"] or 0.0, prior[f"{name}_var"] or 0.0
-        weight = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
-        rates.append((F.col(name) + mean * weight) / (F.col("n_docs") + weight))
+        mean, weight = prior_of_rates(total.hosts, total.docs or 0, total.docs_squares or 0, total[name] or 0, total[f"{name}_squares"] or 0)
+        shrunk = (F.col(name) + mean * weight) / (F.col("n_docs") + weight) if weight < float("inf") else F.lit(mean)
+        rates.append(shrunk)
     judged = hosts.withColumn("host_rate", F.greatest(*rates))
     return judged.select("source", "n_docs", "host_rate", (F.col("host_rate") <= max_rate).alias("host_ok"))
 
 
+def prior_of_rates(hosts: int, docs: float, docs_squares: float, fails: float, squares: float) -> tuple[float, float]:
+    """Mean and weight of the beta prior.
+
+    ``docs_squares`` sums the squared sizes of the hosts, ``squares`` each host's
+    squared failures over its size.  The weight is at least ``MIN_PRIOR`` documents.
+    """
+    mean = fails / docs if docs else 0.0
+    noise, room = mean * (1 - mean), docs - docs_squares / docs - (hosts - 1) if docs else 0.0
+    if noise <= 0 or room <= 0:
+        return mean, float("inf")
+    likeness = ((squares - mean**2 * docs) / noise - (hosts - 1)) / room
+    return mean, max(MIN_PRIOR, 1 / likeness - 1) if likeness > 0 else float("inf")
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, source``, the counts, ``base_failed``, ``host_rate`` and ``kept`` for every row of ``docs``.
 

@@ -27,6 +27,9 @@ KINDS = ("assign", "access", "hex", "random")
 #: Labelled strings of each class that the models are trained on, taken in hash order.
 TRAINING_STRINGS = 20_000
 _CODES = 128
+_BLOCK = 64
+#: Share of held-out ordinary strings that may count as random.
+FALSE_ALARMS = 0.001
 #: Texts without any of these cannot match the pattern; looking for them first is cheap.
 _NEEDED = {ASSIGN: "=:", ACCESS: ["AKIA"]}
 
@@ -38,14 +41,19 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(reduce(Column.__or__, needed), found).otherwise(F.array().cast("array<string>")) if needed else found
 
 
+def _pieces(text: Column, pattern: str) -> Column:
+    """``text`` as pairs of the ``gap`` before each leftmost match of ``pattern`` and its ``value``; the last value is null."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), _matches(text, pattern).alias("value"))
+
+
 def _spans(text: Column, pattern: str, kind: int) -> Column:
     """All leftmost matches of ``pattern``, which matches no empty text, as ``start, kind, end, value`` in code points.
 
-    The pieces between the matches come from a split by the same pattern, so
-    adding up lengths gives every position.
+    Positions come from adding up lengths, in blocks of ``_BLOCK`` matches: an
+    array is copied when it grows, so one that held all matches of a long text
+    would cost the square of their number.
     """
-    values = _matches(text, pattern)
-    gaps = F.split(text, pattern, -1)
+    found = F.filter(_pieces(text, pattern), lambda pair: pair["value"].isNotNull())
     empty = F.from_json(F.lit("[]"), "array<struct<start:int,kind:int,end:int,value:string>>")
 
     def step(done: Column, pair: Column) -> Column:
@@ -54,9 +62,30 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda pair: pair["value"].isNotNull())
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.size(values) > 0, spans).otherwise(empty)
+    def located(block: Column) -> Column:
+        return F.aggregate(block["pairs"], F.struct(block["at"].alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
+
+    def size(pairs: Column) -> Column:
+        return F.aggregate(pairs, F.lit(0), lambda n, pair: n + F.length(pair["gap"]) + F.length(pair["value"]))
+
+    def place(done: Column, pairs: Column) -> Column:
+        return F.struct((done["at"] + size(pairs)).alias("at"), F.concat(done["blocks"], F.array(done["at"])).alias("blocks"))
+
+    def blocks(pairs: Column) -> Column:
+        last = F.floor((F.size(pairs) - 1) / _BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(pairs, i * _BLOCK + 1, _BLOCK))
+
+    def joined(parts: Column) -> Column:
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("blocks"))
+        starts = F.aggregate(parts, nothing, place, lambda done: done["blocks"])
+        return F.flatten(F.transform(F.arrays_zip(parts.alias("pairs"), starts.alias("at")), located))
+
+    return F.when(F.size(_matches(text, pattern)) > 0, _once(_once(found, blocks), joined)).otherwise(empty)
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _codes(value: Column) -> Column:
@@ -89,6 +118,21 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [chance(True, a, b) - chance(False, a, b) for a in range(_CODES) for b in range(_CODES)]
 
 
+def fitted_threshold(samples: DataFrame, ratios: list[float]) -> float:
+    """The ratio from which a string counts as random, such that ``FALSE_ALARMS`` of the ordinary ``samples`` do; at least ``MIN_RATIO``."""
+    ordinary = samples.where("not is_random and length(value) >= 16")
+    found = ordinary.agg(F.percentile_approx(ratio_per_character(F.col("value"), ratios), 1 - FALSE_ALARMS, 10_000)).first()[0]
+    return MIN_RATIO if found is None else max(MIN_RATIO, found)
+
+
+def fit_secrets(docs: DataFrame) -> tuple[list[float], float]:
+    """Ratios and threshold from the strings that ``docs`` label themselves; a fifth of them is held out for the threshold."""
+    samples = labelled_strings(docs).distinct()
+    held_out = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
+    ratios = train_ratios(samples.where(~held_out))
+    return ratios, fitted_threshold(samples.where(held_out), ratios)
+
+
 def ratio_per_character(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of the characters of an ASCII string."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
@@ -101,62 +145,96 @@ def ratio_per_character(value: Column, ratios: list[float]) -> Column:
     return total / F.length(value)
 
 
+def ordinary_forms(word: Column) -> Column:
+    """``word`` itself and identifiers of common forms with digits in them; the digits follow from the word's hash."""
+    number = F.crc32(word.cast("binary"))
+    digits = F.concat(number, F.crc32(F.reverse(word).cast("binary")))
+    date = [(F.lit(1990) + number % 40).cast("string"), F.lpad((number % 12 + 1).cast("string"), 2, "0"), F.lpad((number % 28 + 1).cast("string"), 2, "0")]
+    short = F.lower(F.substring(word, 1, 6))
+    return F.array(
+        word,
+        digits,
+        F.concat_ws("_", short, F.lit("id"), number),
+        F.concat_ws("/", short, *date, F.concat_ws("-", word, short)),
+        F.concat_ws("-", *date, word),
+        F.concat(F.lit("get"), F.initcap(short), F.initcap(word), F.lit("By"), F.initcap(F.lit("id")), number % 10),
+    )
+
+
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """``value, is_random`` training strings that the texts label themselves.
 
     What an access key id, a long hexadecimal string or the value of a credential
-    assignment holds is random; words of letters only are ordinary identifiers.
+    assignment holds is random; words of letters only are ordinary identifiers, and
+    so are the names, paths, dates and numbers that ``ordinary_forms`` makes of them.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     secret = F.concat(_matches(text, ASSIGN, 2), _matches(text, ACCESS), _matches(text, HEX))
     random = docs.select(F.explode(secret).alias("value")).where("length(value) >= 12")
     # possessive repeats keep no way back, so a very long chain of words needs no deep stack
     long_words = _matches(text, r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{10,}+(?:[_/-][A-Za-z]++)*+(?![A-Za-z0-9+/_=-])")
-    ordinary = docs.select(F.explode(long_words).alias("value"))
+    ordinary = docs.select(F.explode(F.array_distinct(long_words)).alias("word")).distinct().select(F.explode(ordinary_forms(F.col("word"))).alias("value"))
     return random.select("value", F.lit(True).alias("is_random")).union(ordinary.select("value", F.lit(False).alias("is_random")))
 
 
+def _replaced(text: Column, pattern: str, secret, by) -> Column:
+    """``text`` with each match ``value`` of ``pattern`` for which ``secret(value)`` holds replaced by ``by(value)``.
+
+    The text is put together again from the pieces between the matches, in time
+    proportional to its length.
+    """
+
+    def piece(pair: Column) -> Column:
+        value = pair["value"]
+        return F.concat(pair["gap"], F.when(value.isNull(), "").when(secret(value), by(value)).otherwise(value))
+
+    return F.when(F.size(_matches(text, pattern)) > 0, F.array_join(F.transform(_pieces(text, pattern), piece), "")).otherwise(text)
+
+
+def _long_enough(value: Column) -> Column:
+    return F.length(F.regexp_extract(value, ASSIGN, 2)) >= 6
+
+
+#: The fixed patterns, and what their matches need besides.
+_FIXED = ((ASSIGN, _long_enough), (ACCESS, lambda value: F.lit(True)), (HEX, lambda value: F.lit(True)))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) -> DataFrame:
     """``docs`` plus ``secrets``: all spans as ``start, kind, end`` in order (``kind`` indexes ``KINDS``).
 
     Positions count code points and ends are exclusive.  A null text has no
-    spans.  Random strings that overlap a pattern's span are left out.  A column
-    already named ``secrets`` is replaced.
+    spans.  Random strings are looked for in what the fixed patterns leave.  A
+    column already named ``secrets`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    assigned = F.filter(_spans(text, ASSIGN, 0), lambda x: F.length(F.regexp_extract(x["value"], ASSIGN, 2)) >= 6)
-    found = docs.drop("secrets").withColumns(
-        {
-            "_fixed": F.concat(assigned, _spans(text, ACCESS, 1), _spans(text, HEX, 2)),
-            "_random": F.filter(_spans(text, CANDIDATE, 3), lambda x: ratio_per_character(x["value"], ratios) >= min_ratio),
-        }
-    )
-    free = F.filter("_random", lambda r: ~F.exists("_fixed", lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
-    spans = F.transform(F.array_sort(F.concat("_fixed", free)), lambda x: F.struct(x["start"], x["kind"], x["end"]))
-    return found.withColumn("secrets", spans).drop("_fixed", "_random")
 
+    def accepted(within: Column, pattern: str, kind: int, needs) -> Column:
+        return F.filter(_spans(within, pattern, kind), lambda x: needs(x["value"]))
 
-def mask_secrets(docs: DataFrame, ratios: list[float], mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; other columns and texts stay as they are.
+    fixed = [accepted(text, pattern, kind, needs) for kind, (pattern, needs) in enumerate(_FIXED)]
+    rest = text
+    for pattern, needs in _FIXED:
+        rest = _replaced(rest, pattern, needs, lambda value: F.repeat(F.lit(" "), F.length(value)))
+    random = accepted(rest, CANDIDATE, 3, lambda value: ratio_per_character(value, ratios) >= min_ratio)
+    spans = F.transform(F.array_sort(F.concat(*fixed, random)), lambda x: F.struct(x["start"], x["kind"], x["end"]))
+    return docs.withColumn("secrets", spans)
 
-    Overlapping spans are replaced once, as a whole.
-    """
 
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        more = F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]), F.lit(mask))
-        return F.struct(F.when(fresh, more).otherwise(done["out"]).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+def mask_secrets(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO, mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mask``; other columns and texts stay as they are.
 
-    clean = F.aggregate("_secrets", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    found = find_secrets(docs.withColumnRenamed("secrets", "_own"), ratios).withColumnRenamed("secrets", "_secrets")
-    masked = found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text")))
-    return masked.drop("_secrets").withColumnRenamed("_own", "secrets").select(docs.columns)
+    The patterns are masked one after the other, random strings last, so what two
+    patterns share is replaced once.
+    """
+    for pattern, needs in (*_FIXED, (CANDIDATE, lambda value: ratio_per_character(value, ratios) >= min_ratio)):
+        docs = docs.withColumn("text", _replaced(F.col("text"), pattern, needs, lambda value: F.lit(mask)))
+    return docs
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the patterns' spans and all spans as text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    found = find_secrets(docs, train_ratios(labelled_strings(docs)))
+    found = find_secrets(docs, *fit_secrets(docs))
     names = F.array(*map(F.lit, KINDS))
 
     def listed(spans: Column) -> Column:

@@ -135,3 +135,24 @@ def test_toxic_documents_are_found_in_unseen_texts(spark):
     expected = {i for i, _, toxic in labels if not toxic} | {241} | set(range(242, 242 + len(ODD_TEXTS)))
     assert {r.doc_id for r in kept.collect()} == expected
     assert toxicity.drop_toxic(docs, table.where("false")).count() == docs.count()
+
+
+def test_expected_counts_equal_a_sum_over_all_paths():
+    model = lm_scoring.HiddenMarkovModel.initial(4, states=2, seed=3)
+    texts = [np.array(t) for t in ([0, 1, 3, 3, 2, 0, 1], [2], [1, 1, 0, 2], [3, 0])]
+    starts, moves, emissions = np.zeros(2), np.zeros((2, 2)), np.zeros((4, 2))
+    for text in texts:
+        paths = {
+            path: model.start[path[0]] * math.prod(model.move[a, b] for a, b in zip(path, path[1:], strict=False)) * math.prod(model.emit[c, s] for c, s in zip(text, path, strict=True))
+            for path in product((0, 1), repeat=len(text))
+        }
+        for path, chance in paths.items():
+            share = chance / sum(paths.values())
+            starts[path[0]] += share
+            for a, b in zip(path, path[1:], strict=False):
+                moves[a, b] += share
+            for c, s in zip(text, path, strict=True):
+                emissions[c, s] += share
+    for size in (1, 2, 3, 64):
+        for found, expected in zip(model.expected(texts, size), (starts, moves, emissions), strict=True):
+            assert np.allclose(found, expected)
