@@ -30,7 +30,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace the secrets in the texts; every document stays."""
-    return secret_scan.mask_secrets(docs, secret_scan.train_ratios(secret_scan.labelled_strings(docs)))
+    return secret_scan.mask_secrets(docs, *secret_scan.fit_secrets(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
