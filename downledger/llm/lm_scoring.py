@@ -183,14 +183,18 @@ class HiddenMarkovModel:
             return before, after
         several = np.union1d(joined, joined - 1)
         products = np.empty((len(windows), *self.move.shape))
+        several, states = several[np.argsort(-lengths[several], kind="stable")], len(self.start)
         for i in range(0, len(several), 4096):
             at = several[i : i + 4096]
-            product = np.tile(np.eye(len(self.start)), (len(at), 1, 1))
+            product = np.tile(np.eye(states), (len(at), 1, 1))
             for t in range(1, windows.shape[1]):
-                further = (product @ self.move) * self.emit[windows[at, t]][:, None]
-                further /= further.sum((1, 2), keepdims=True)
-                product = np.where((t < lengths[at])[:, None, None], further, product)
-            products[at] = product
+                n = int(np.searchsorted(-lengths[at], -t))  # windows longer than t, the first ones
+                further = (product[:n].reshape(-1, states) @ self.move).reshape(n, states, states)
+                further *= self.emit[windows[at[:n], t]][:, None]
+                if t % 8 == 0:  # often enough to stay within the range of numbers
+                    further /= further.sum((1, 2), keepdims=True)
+                product[:n] = further
+            products[at] = product / product.sum((1, 2), keepdims=True)
         order = joined[np.argsort(place[joined], kind="stable")]
         rounds = np.split(order, np.flatnonzero(np.diff(place[order])) + 1)
         first = self.emit[windows[:, 0]]
