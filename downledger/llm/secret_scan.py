@@ -214,8 +214,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RA
     fixed = [accepted(text, pattern, kind, needs) for kind, (pattern, needs) in enumerate(_FIXED)]
     rest = text
     for pattern, needs in _FIXED:
-        rest = _replaced(rest, pattern, needs, lambda value: F.repeat(F.lit(" "), F.length(value)))
-    random = accepted(rest, CANDIDATE, 3, lambda value: ratio_per_character(value, ratios) >= min_ratio)
+        rest = _once(rest, lambda left: _replaced(left, pattern, needs, lambda value: F.repeat(F.lit(" "), F.length(value))))
+    random = _once(rest, lambda left: accepted(left, CANDIDATE, 3, lambda value: ratio_per_character(value, ratios) >= min_ratio))
     spans = F.transform(F.array_sort(F.concat(*fixed, random)), lambda x: F.struct(x["start"], x["kind"], x["end"]))
     return docs.withColumn("secrets", spans)
 
