@@ -10,6 +10,7 @@ often the job was stopped and restarted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,35 +140,39 @@ def _last_change(df: DataFrame) -> DataFrame:
     return last.select("terminal_id", "start_us", "c.end_us", "c.end_status", "c.changed_in")
 
 
-def _streamed_outages(changes: DataFrame) -> DataFrame:
+def streamed_outages(changes: DataFrame) -> DataFrame:
     """``terminal_id, start_ts, end_ts, end_status`` of the outages that still stand."""
     start, end = from_micros(F.col("start_us")), from_micros(F.col("end_us"))
     return changes.where("end_us is not null").select("terminal_id", start.alias("start_ts"), end.alias("end_ts"), "end_status")
 
 
-def _outage_table(spark: SparkSession, out: str) -> MergedTable:
-    return MergedTable(spark, out, CHANGES + ", changed_in long", _last_change)
-
-
-def stream_outage_detection(
-    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, max_late_hours: int = 24, max_files: int | None = None
+def run_outage_stream(
+    spark: SparkSession, data_dir: str, name: str, params: RunParams, max_late_hours: int, then: Callable[[MergedTable, DataFrame, int], None] | None = None
 ) -> DataFrame:
-    """Qualifying outages maintained from the stream, ignoring readings over a day late.
+    """Bring the outages of stream ``name`` up to date; ``terminal_id, start_ts, end_ts, end_status``.
 
     Each terminal's open state and recent readings live in Spark's keyed state, so a
     batch costs in proportion to its own rows.  It adds the outages that it opened,
-    closed, changed or withdrew; an outage's latest row counts.
+    closed, changed or withdrew; an outage's latest row counts.  ``then`` may use the
+    table, the changes and the batch's id after each batch, and must bear repetition.
     """
-    ckpt, out = stream_paths(spark, "stream_outage_detection", data_dir)
-    src = read_stream(spark, data_dir, "status_reading", max_files).where(F.col("terminal_id").isNotNull() & F.col("reading_ts").isNotNull())
-    table = _outage_table(spark, out)
+    ckpt, out = stream_paths(spark, name, data_dir)
+    src = read_stream(spark, data_dir, "status_reading").where(F.col("terminal_id").isNotNull() & F.col("reading_ts").isNotNull())
+    table = MergedTable(spark, out, CHANGES + ", changed_in long", _last_change)
 
-    def add(changes: DataFrame, batch_id: int) -> None:
+    def step(changes: DataFrame, batch_id: int) -> None:
         table.add(changes.withColumn("changed_in", F.lit(batch_id).cast("long")), batch_id)
+        if then:
+            then(table, table.batch(batch_id), batch_id)
+
+    run_to_end(outage_changes(src, params, max_late_hours).writeStream.outputMode("update").foreachBatch(step), ckpt)
+    return streamed_outages(table.compact())
+
 
-    run_to_end(outage_changes(src, params, max_late_hours).writeStream.outputMode("update").foreachBatch(add), ckpt)
+def stream_outage_detection(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, max_late_hours: int = 24) -> DataFrame:
+    """Qualifying outages maintained from the stream, ignoring readings over a day late."""
     t = Tables(spark, data_dir)
-    return O.described_outages(_streamed_outages(table.compact()), t.terminals, t.profiles)
+    return O.described_outages(run_outage_stream(spark, data_dir, "stream_outage_detection", params, max_late_hours), t.terminals, t.profiles)
 
 
 LAST_STATE = "terminal_id long, start_ts timestamp_ntz, status int, last_reading_ts timestamp_ntz, changed_in long"

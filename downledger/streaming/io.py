@@ -80,6 +80,10 @@ class MergedTable:
         """Store the rows of one batch."""
         rows.write.mode("overwrite").parquet(f"{self.batches}/batch_id={batch_id}")
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.batches}/batch_id={batch_id}").drop("batch_id")
+
     def _stored(self) -> tuple[DataFrame, DataFrame]:
         """The last merged rows, and the rows of the batches since."""
         merged = current(self.spark, self.merged, self.schema)
