@@ -55,12 +55,13 @@ def monthly_slices(segments: DataFrame, exact: bool = False, extra_keys=()) -> D
     )
 
 
-def monthly_totals(slices: DataFrame) -> DataFrame:
+def monthly_totals(slices: DataFrame, extra_keys=()) -> DataFrame:
     """Seconds and hours per terminal code, month and marketer, with ``month_key``."""
     return (
-        slices.groupBy("terminal_code", "month_label", "marketer_id")
+        slices.groupBy(*extra_keys, "terminal_code", "month_label", "marketer_id")
         .agg(F.sum("seconds").alias("seconds"))
         .select(
+            *extra_keys,
             "terminal_code",
             "month_label",
             label_month_key(F.col("month_label")).alias("month_key"),
@@ -71,9 +72,10 @@ def monthly_totals(slices: DataFrame) -> DataFrame:
     )
 
 
-def price_totals(totals: DataFrame, params: RunParams = RunParams()) -> DataFrame:
+def price_totals(totals: DataFrame, params: RunParams = RunParams(), extra_keys=()) -> DataFrame:
     """Keep totals above the free allowance and price them on the tariff."""
     return totals.where(F.col("seconds") > params.free_hours * 3600).select(
+        *extra_keys,
         "terminal_code",
         "month_label",
         "marketer_id",

@@ -31,6 +31,12 @@ def versions(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in sorted(status.getPath().getName() for status in files.listStatus(markers))]
 
 
+def parts(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders below ``folder``, in order, when each holds versions of its own."""
+    root, files = _path(spark, folder)
+    return sorted(status.getPath().getName() for status in files.listStatus(root)) if files.exists(root) else []
+
+
 def publish(df: DataFrame, folder: str) -> str:
     """Write ``df`` as the next version below ``folder`` and make it the current one; returns its path."""
     spark = df.sparkSession
