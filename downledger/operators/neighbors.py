@@ -108,6 +108,22 @@ def with_neighbor(
     return out.unionByName(rest)
 
 
+def running_sums(df: DataFrame, keys: Sequence[str], bucket: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """Replace ``columns`` by their running sums within each key, in the order of ``order``.
+
+    As with ``with_neighbor``, a key is split by ``bucket``: sums run within each bucket, on top of
+    the totals of the key's earlier buckets.  ``df`` is read twice, keys are never
+    NULL and ``order`` is unique within a key.
+    """
+    groups = [*keys, bucket]
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in columns])
+    before = totals.select(*groups, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__before_{c}") for c in columns])
+    within = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = {c: F.col(f"__before_{c}") + F.sum(c).over(within) for c in columns}
+    return df.join(before, groups).withColumns(summed).select(df.columns)
+
+
 def adaptive_time_bucket(
     df: DataFrame,
     keys: Sequence[str],

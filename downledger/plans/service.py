@@ -21,7 +21,7 @@ from downledger.sources.tables import Tables
 DAY = 86400
 
 
-def _intervals(t: Tables, p: RunParams) -> DataFrame:
+def state_intervals(t: Tables, p: RunParams) -> DataFrame:
     return S.status_intervals(S.status_change_points(S.seeded_status_log(t.readings, p), p), p)
 
 
@@ -48,7 +48,7 @@ def concurrent_outages(spark: SparkSession, data_dir: str, params: RunParams = D
     return curve.select("from_ts", F.coalesce("next_from_ts", lit_ts(params.as_of)).alias("to_ts"), F.col("terminals_down").cast("bigint").alias("terminals_down"))
 
 
-def _by_month(df: DataFrame, start: str, end: str) -> DataFrame:
+def by_billing_month(df: DataFrame, start: str, end: str) -> DataFrame:
     """``df`` cut at true month boundaries, with ``month_label``; only months of the billing history."""
     parts = month_windows(df, start, end, BACKFILL_FIRST, BACKFILL_LAST)
     month = idiv(F.col("month_key"), 100) * 12 + F.col("month_key") % 100 - 1
@@ -64,13 +64,13 @@ def marketer_availability(spark: SparkSession, data_dir: str, params: RunParams
     terminal code and month.
     """
     t = Tables(spark, data_dir)
-    states = cut_lineage(_intervals(t, params).select("terminal_id", "start_ts", "end_ts", "status"))
+    states = cut_lineage(state_intervals(t, params).select("terminal_id", "start_ts", "end_ts", "status"))
     observed = states.groupBy("terminal_id").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
     down = states.where(F.col("status") == params.down_code).select("terminal_id", "start_ts", "end_ts")
     times = observed.withColumn("down", F.lit(0)).unionByName(down.withColumn("down", F.lit(1)))
     codes = terminal_directory(t.terminals, t.profiles).select("terminal_id", "terminal_code")
-    times = _by_month(times.join(codes, "terminal_id"), "start_ts", "end_ts")
-    cares = _by_month(effective_marketer_timeline(spark, data_dir, params), "from_ts", "to_ts")
+    times = by_billing_month(times.join(codes, "terminal_id"), "start_ts", "end_ts")
+    cares = by_billing_month(effective_marketer_timeline(spark, data_dir, params), "from_ts", "to_ts")
     seconds = seconds_between(F.greatest("start_ts", "from_ts"), F.least("end_ts", "to_ts"))
     held = times.join(cares, ["terminal_code", "month_label"]).withColumn("seconds", seconds).where("seconds > 0")
 
@@ -112,7 +112,7 @@ def lost_sales_estimate(spark: SparkSession, data_dir: str, params: RunParams =
     codes = terminal_directory(t.terminals, t.profiles).where("terminal_code is not null").select("terminal_id", "terminal_code")
     outages = outages_df(t, params).select("terminal_id", "start_ts", "end_ts")
     outages = cut_lineage(outages.join(codes, "terminal_id"))
-    spans = _intervals(t, params).groupBy("terminal_id").agg(F.min("start_ts").alias("first_ts"))
+    spans = state_intervals(t, params).groupBy("terminal_id").agg(F.min("start_ts").alias("first_ts"))
     spans = cut_lineage(spans.join(outages.select("terminal_id", "terminal_code").distinct(), "terminal_id"))
 
     sales = (

@@ -107,7 +107,7 @@ def test_marketer_availability(spark, folder):
     for r in reports.effective_marketer_timeline(spark, folder).collect():
         pieces[r.terminal_code].append(r)
     expected, runs = defaultdict(float), [(r.label, ts(r.start), ts(r.end)) for r in monthly_closes("1400/1", "1401/9")]
-    for s in service._intervals(t, RunParams()).collect():
+    for s in service.state_intervals(t, RunParams()).collect():
         for p in pieces.get(codes.get(s.terminal_id), ()):
             for label, start, end in runs:
                 hours = (min(s.end_ts, p.to_ts, end) - max(s.start_ts, p.from_ts, start)).total_seconds() / 3600
@@ -132,7 +132,7 @@ def test_lost_sales_estimate(spark, folder):
         r for r in t.transactions.collect()
         if r.terminal and len(r.terminal) >= 5 and r.terminal[-5:] == codes[terminal] and r.tx_type.strip().upper() == "PURCHASE" and r.amount is not None
     ]
-    first = service._intervals(t, RunParams()).where(F.col("terminal_id") == terminal).agg(F.min("start_ts")).first()[0]
+    first = service.state_intervals(t, RunParams()).where(F.col("terminal_id") == terminal).agg(F.min("start_ts")).first()[0]
 
     def clock(start, end):
         spent = [0.0] * 24
