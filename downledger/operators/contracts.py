@@ -114,7 +114,9 @@ def attribute_outages(outages: DataFrame, periods: DataFrame, complete: bool = F
     The legacy rules charge nothing when the outage spans the whole period
     (``s < cs`` and ``e > ce``) and charge both ``IN`` and ``pre`` when the outage
     ends with the period.  ``complete=True`` adds a ``span`` segment ``cs..ce`` for
-    the first case and keeps only ``IN`` for the second.
+    the first case and keeps only ``IN`` for the second.  A period that ends before
+    it starts, inside an outage, then shows as a ``span`` of negative length, which
+    points to the faulty contract; bills leave it out.
 
     One range join feeds all tags: both sides are expanded into the 30-day
     buckets they cover and joined on ``(code, bucket)`` with the overlap test
