@@ -87,3 +87,10 @@ def test_odd_rows(spark):
     assert [c for c in found.columns if c != "personal"] == ["doc_id", "lang", "source", "score"]
     assert [r.personal for r in found.collect()] == [[]] * (len(ODD_TEXTS) + 1)
     assert personal.find_personal_data(nothing(spark)).count() == 0
+
+
+def test_personal_data_is_counted_per_pattern(spark, tmp_path):
+    texts = ["a@b.example c@d.example 192.0.2.1", "4539578763621486 or +1 (555) 555-0199", None]
+    documents(spark, texts, extra=False).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_email, row.n_ip, row.n_card, row.n_phone) for row in rows] == [(2, 1, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0)]
