@@ -12,7 +12,7 @@ from downledger.operators.replay import monthly_closes
 from downledger.params import RunParams, ts
 from downledger.plans import close, history, reports, service
 from downledger.sources.tables import Tables
-from tests.helpers import write_folder
+from tests.helpers import requests, write_folder
 
 
 def bag(df):
@@ -152,3 +152,14 @@ def test_lost_sales_estimate(spark, folder):
         usual = sum(h * s / u for h, s, u in zip(clock(o.start_ts, o.end_ts), sold, up) if u > 1e-9)
         assert o.expected_amount == pytest.approx(usual)
         assert o.actual_amount == sum(s.amount for s in sales if o.start_ts <= s.tx_ts < o.end_ts)
+
+
+def test_a_late_contract_without_outages_may_have_any_code(spark, folder):
+    t = Tables(spark, folder)
+    # made up for the test: a code that is no number, at a terminal that no bill covers
+    request = requests(spark, [(-1, "no 1 ", 7, "1401/01/01 00:00:00", None)])
+    filing = t.filings.limit(1).select(F.lit(-1).cast("long").alias("request_id"), F.lit(dt.datetime(2022, 8, 1)).cast("timestamp_ntz").alias("filed_at"))
+    changed = {"status_reading": t.readings, "pos_terminal": t.terminals, "terminal_profile": t.profiles, "acq_transaction": t.transactions}
+    changed |= {"contract_request": t.requests.union(request), "contract_filing": t.filings.union(filing)}
+    found = {r.request_id: r for r in history.backdated_contracts(spark, write_folder(changed)).collect()}
+    assert (found[-1].terminal_code, found[-1].missed_months, found[-1].billed_others) == ("no 1 ", 4, 0)
