@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from downledger.functions.calendar import lit_ts
 from downledger.operators.billing import PENALTY_COLUMNS
-from downledger.operators.replay import monthly_closes
+from downledger.operators.replay import monthly_closes, with_successors
 from downledger.params import RunParams, ts
 from downledger.plans import close, history, reports, service
 from downledger.sources.tables import Tables
-from tests.helpers import requests, write_folder
+from tests.helpers import readings, requests, write_folder
 
 
 def bag(df):
@@ -163,3 +163,18 @@ def test_a_late_contract_without_outages_may_have_any_code(spark, folder):
     changed |= {"contract_request": t.requests.union(request), "contract_filing": t.filings.union(filing)}
     found = {r.request_id: r for r in history.backdated_contracts(spark, write_folder(changed)).collect()}
     assert (found[-1].terminal_code, found[-1].missed_months, found[-1].billed_others) == ("no 1 ", 4, 0)
+
+
+def test_a_reading_is_passed_once_a_later_change_is_known(spark):
+    day, changes = dt.timedelta(days=1), [0, 98, 0, 98]
+    first = dt.datetime(2021, 4, 1)
+    log = [(1, first - 60 * day, 0), (1, first - 50 * day, 98)] + [(1, first + i * day, s, first + (i + 2) * day) for i, s in enumerate(changes)]
+    rows = with_successors(readings(spark, log)).orderBy("reading_ts").collect()
+    assert [(r.passed_ts, r.passed_known) for r in rows] == [
+        (first - 50 * day, first - 50 * day),  # another reading is the last before the horizon
+        (None, None),
+        (first + 2 * day, first + 4 * day),
+        (first + 3 * day, first + 5 * day),
+        (None, None),
+        (None, None),
+    ]
